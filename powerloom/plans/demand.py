@@ -214,3 +214,34 @@ def demand_screen(hourly: DataFrame) -> DataFrame:
 
 def run_demand_screen(spark: SparkSession, base_dir: str) -> DataFrame:
     return demand_screen(run_hourly_demand(spark, base_dir))
+
+
+def demand_imputation(hourly: DataFrame, **kwargs) -> DataFrame:
+    """Missing and non-positive hourly demand filled by low-rank completion, year by year."""
+    from powerloom.operators.impute import impute_hourly
+    return impute_hourly(hourly, KEY, TS, VAL, **kwargs)
+
+
+def run_demand_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return demand_imputation(run_hourly_demand(spark, base_dir))
+
+
+# Share of present positive values hidden to score the imputation, and its seed.
+HOLDOUT_FRACTION = 0.01
+HOLDOUT_SEED = 42
+
+
+def imputation_error_metrics(hourly: DataFrame, fraction: float = HOLDOUT_FRACTION, seed: int = HOLDOUT_SEED,
+                             **kwargs) -> DataFrame:
+    """Hide a fixed random share of present values, impute, and score the filled values against them."""
+    from powerloom.operators.impute import holdout, imputation_errors, impute_hourly
+    marked = holdout(hourly, KEY, TS, VAL, fraction, seed)
+    masked = marked.select(KEY, TS, F.when(F.col("held_out"), F.lit(None).cast("double")).otherwise(F.col(VAL))
+                           .alias(VAL))
+    filled = impute_hourly(masked, KEY, TS, VAL, **kwargs)
+    truth = marked.where(F.col("held_out"))
+    return imputation_errors(truth, filled, KEY, TS, VAL)
+
+
+def run_imputation_error_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return imputation_error_metrics(run_hourly_demand(spark, base_dir))
