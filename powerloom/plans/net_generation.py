@@ -39,6 +39,19 @@ def latest_net_generation(output: DataFrame) -> DataFrame:
     return keep_first(d, NET_GEN_KEY, order, ["net_generation_mwh", "data_maturity"])
 
 
+def upsert_net_generation(spark: SparkSession, output: DataFrame, table_dir: str) -> DataFrame:
+    """Merge filed output rows into the stored monthly table; final rows replace provisional ones.
+
+    Only the months present in `output` are rewritten; a rerun with the same
+    rows, or after a stop, leaves the table unchanged.
+    """
+    from powerloom.sources.store import upsert
+    d = output.select("plant_id_eia", F.trim("generator_id").alias("generator_id"), "report_date",
+                      "net_generation_mwh", "data_maturity").withColumn("report_month", F.trunc("report_date", "month"))
+    order = [maturity_rank(), F.col("net_generation_mwh").isNull(), F.col("net_generation_mwh")]
+    return upsert(spark, d, table_dir, NET_GEN_KEY, order, "report_month")
+
+
 def run_net_generation_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_net_generation(read_table(spark, base_dir, "generator_output"))
 

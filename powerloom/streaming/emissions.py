@@ -19,32 +19,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from powerloom.plans.emissions import UNIT_HOUR, latest_submissions
-from powerloom.session import checkpoint_root, cut_lineage, scratch_path
+from powerloom.plans.emissions import UNIT_HOUR
+from powerloom.session import checkpoint_root, scratch_path
+from powerloom.sources.store import upsert
 
 STREAM_COLUMNS = ["submitted_at", "gross_load_mw", "heat_content_mmbtu", "co2_mass_tons", "so2_mass_lbs",
                   "nox_mass_lbs"]
 
 
-def _exists(path: str) -> bool:
-    return os.path.isdir(path) and any(not n.startswith(("_", ".")) for n in os.listdir(path))
-
-
 def merge_latest(spark: SparkSession, batch: DataFrame, table_dir: str) -> DataFrame:
     """Merge a batch into the stored unit-hour table; returns the touched months' merged rows."""
-    latest = latest_submissions(batch.select(*UNIT_HOUR, *STREAM_COLUMNS), STREAM_COLUMNS) \
-        .withColumn("op_month", F.trunc("op_date", "month"))
-    months = latest.select("op_month").distinct()
-    merged = latest
-    if _exists(table_dir):
-        stored = spark.read.parquet(table_dir).join(F.broadcast(months), "op_month", "left_semi")
-        merged = latest_submissions(stored.select(*latest.columns).unionByName(latest),
-                                    STREAM_COLUMNS + ["op_month"])
-    # Materialize before overwriting the partitions it was read from.
-    merged = cut_lineage(merged)
-    (merged.repartition("op_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("op_month").parquet(table_dir))
-    return merged
+    rows = batch.select(*UNIT_HOUR, *STREAM_COLUMNS).withColumn("op_month", F.trunc("op_date", "month"))
+    order = [-F.unix_micros("submitted_at")] + [F.col(c) for c in STREAM_COLUMNS if c != "submitted_at"]
+    return upsert(spark, rows, table_dir, UNIT_HOUR, order, "op_month")
 
 
 def daily_plant_totals(unit_hours: DataFrame) -> DataFrame:
