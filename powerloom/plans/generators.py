@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,14 +30,15 @@ CAPACITY_KW_THRESHOLD = 3000.0
 ENERGY_SOURCE_COLS = [f"energy_source_code_{i}" for i in range(1, 7)]
 
 
-def clean_generators(gens: DataFrame) -> DataFrame:
-    """One typed row per (plant, generator, year), with every filed column kept.
+def clean_generators(gens: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One typed row per (plant, generator, year), with every filed column kept (or only `columns`).
 
     Ids are trimmed and all-digit ids lose leading zeros; codes are trimmed and
     upper-cased; kW capacities are rescaled and negatives nulled. When cleaning
     leaves two rows on one key, the row with more non-null output columns wins,
     then the larger capacity, then the smaller filed id. Exact repeats collapse
-    in the same aggregate (it combines map-side).
+    in the same aggregate (it combines map-side). Passing `columns` keeps the
+    aggregate to those columns, so the scan reads only what they need.
     """
     cap = rescale_above("capacity_mw", CAPACITY_KW_THRESHOLD)
     cleaned = gens.select(
@@ -59,12 +62,15 @@ def clean_generators(gens: DataFrame) -> DataFrame:
         F.coalesce(-F.col("capacity_mw"), F.lit(float("inf"))),
         F.col("generator_id_filed"),
     ]
-    rest = [c for c in cleaned.columns if c not in GENERATOR_KEY]
-    return keep_first(cleaned, GENERATOR_KEY, order, rest).drop("generator_id_filed")
+    rest = [c for c in cleaned.columns if c not in GENERATOR_KEY and c != "generator_id_filed"]
+    if columns is not None:
+        rest = [c for c in rest if c in columns]
+    return keep_first(cleaned, GENERATOR_KEY, order, rest)
 
 
 def run_generator_survey(spark: SparkSession, base_dir: str) -> DataFrame:
-    return clean_generators(read_table(spark, base_dir, "generator_reports")).select(*GENERATOR_COLUMNS)
+    return clean_generators(read_table(spark, base_dir, "generator_reports"), GENERATOR_COLUMNS) \
+        .select(*GENERATOR_COLUMNS)
 
 
 def records_per_plant_year(gens: DataFrame) -> DataFrame:
