@@ -245,3 +245,34 @@ def imputation_error_metrics(hourly: DataFrame, fraction: float = HOLDOUT_FRACTI
 
 def run_imputation_error_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return imputation_error_metrics(run_hourly_demand(spark, base_dir))
+
+
+def state_hourly_demand(hourly: DataFrame, assignments: DataFrame, population: DataFrame,
+                        state_totals: DataFrame | None = None, mean_overlaps: bool = False) -> DataFrame:
+    """Respondent demand split to counties by population, summed per state and hour, scaled to state totals.
+
+    `assignments` lists (respondent_id, report_year, county_id_fips, state)
+    served by each respondent; `population` gives (county_id_fips,
+    report_year, population). With `mean_overlaps`, a county served by several
+    respondents takes the mean of their allocations instead of the sum. With
+    `state_totals` (state, report_year, demand_mwh), each state-year's hours
+    are scaled so that they add up to the reported annual total.
+    """
+    a = assignments.join(population, ["county_id_fips", "report_year"])
+    w = a.groupBy(KEY, "report_year").agg(F.sum("population").alias("__resp_pop"))
+    a = a.join(w, [KEY, "report_year"]).withColumn("__share", F.col("population") / F.col("__resp_pop"))
+    if mean_overlaps:
+        n = a.groupBy("county_id_fips", "report_year").agg(F.count_distinct(KEY).alias("__n_resp"))
+        a = a.join(n, ["county_id_fips", "report_year"]).withColumn("__share", F.col("__share") / F.col("__n_resp"))
+    h = hourly.select(KEY, TS, VAL, F.year(TS).alias("report_year"))
+    county = h.join(a.select(KEY, "report_year", "state", "__share"), [KEY, "report_year"])
+    state = county.groupBy("state", TS).agg(F.sum(F.col(VAL) * F.col("__share")).alias(VAL))
+    state = state.withColumn("report_year", F.year(TS))
+    if state_totals is not None:
+        sums = state.groupBy("state", "report_year").agg(F.sum(VAL).alias("__sum"))
+        t = state_totals.select("state", "report_year", F.col(VAL).alias("__total"))
+        state = (state.join(sums, ["state", "report_year"]).join(t, ["state", "report_year"], "left")
+                 .withColumn("scaled_demand_mwh",
+                             F.when(F.col("__sum") != 0, F.col(VAL) * F.col("__total") / F.col("__sum")))
+                 .drop("__sum", "__total"))
+    return state
