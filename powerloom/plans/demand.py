@@ -19,17 +19,20 @@ def hourly_demand(wide: DataFrame) -> DataFrame:
     """Daily rows of 24 local standard-time hours become one UTC-stamped row per respondent-hour.
 
     An unknown time zone code fails the job as soon as it is evaluated
-    (`raise_error` inside the projection, no extra pass). Respondent-years
-    whose values sum below zero are filed with a flipped sign and are negated.
+    (`raise_error` inside the projection, no extra pass). Exact repeated rows
+    need no separate pass: their hours tie on every ordering term, so the
+    one-row-per-hour aggregate collapses them. Respondent-years whose values
+    sum below zero are filed with a flipped sign and are negated.
     """
     hours = [f"hour{h:02d}" for h in range(1, 25)]
-    d = wide.select(KEY, "report_year", "report_date", "timezone", *hours).distinct()
     tz = F.upper(F.trim("timezone"))
     offset = lookup(DEMAND_TZ_OFFSET_HOURS, tz)
     offset = F.when(offset.isNull(), F.raise_error(F.concat(F.lit("unknown time zone code: "), F.col("timezone")))) \
         .otherwise(offset)
     local_date = F.to_date(F.regexp_extract("report_date", r"^\s*(\d{1,2}/\d{1,2}/\d{4})", 1), "M/d/yyyy")
-    d = d.select(KEY, "report_year", local_date.alias("local_date"), offset.cast("int").alias("offset"),
+    # Dates and offsets are parsed once per daily row, before the 24-way unpivot.
+    d = wide.select(KEY, "report_year", local_date.alias("local_date"), offset.cast("int").alias("offset"), *hours)
+    d = d.select(KEY, "report_year", "local_date", "offset",
                  F.inline(F.array(*[F.struct(F.lit(i).alias("hour"), F.col(h).alias(VAL))
                                     for i, h in enumerate(hours)])))
     utc = F.to_timestamp(F.col("local_date")) + F.make_dt_interval(F.lit(0), F.col("hour") - F.col("offset"))
