@@ -60,3 +60,58 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
     else:
         raise RuntimeError("connected components did not converge")
     return labels
+
+
+def union_find(pairs) -> dict:
+    """Component label (smallest member) of every node in an iterable of (a, b) pairs."""
+    parent: dict = {}
+
+    def find(x):
+        root = x
+        while parent[root] != root:
+            root = parent[root]
+        while parent[x] != root:
+            parent[x], x = root, parent[x]
+        return root
+
+    for a, b in pairs:
+        parent.setdefault(a, a)
+        parent.setdefault(b, b)
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            if ra < rb:
+                parent[rb] = ra
+            else:
+                parent[ra] = rb
+    return {n: find(n) for n in parent}
+
+
+def components_within(edges: DataFrame, group_cols: list[str], nodes: DataFrame | None = None) -> DataFrame:
+    """Connected components of graphs that never cross a group (such as one plant's equipment).
+
+    `edges` has the group columns plus string `src` and `dst`; `nodes`
+    (optional) has the group columns plus `id`. Each group's graph is solved
+    with union-find in one task: one shuffle, no rounds. Use it when a group's
+    node count is bounded (equipment of a plant, records of a utility); the
+    rows that reference the nodes may be many, the graph itself stays small.
+    Returns (group..., id, component) with the smallest member id as label.
+    """
+    import pandas as pd
+
+    e = edges.select(*group_cols, F.col("src").cast("string").alias("src"), F.col("dst").cast("string").alias("dst"))
+    e = e.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    if nodes is not None:
+        e = e.unionByName(nodes.select(*group_cols, F.col("id").cast("string").alias("src"),
+                                       F.col("id").cast("string").alias("dst")))
+    e = e.distinct()
+    types = dict(e.dtypes)
+    schema = ", ".join(f"`{c}` {types[c]}" for c in group_cols) + ", id string, component string"
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        labels = union_find(zip(pdf["src"], pdf["dst"]))
+        out = pd.DataFrame({"id": list(labels), "component": list(labels.values())})
+        for c in group_cols:
+            out.insert(0, c, pdf[c].iloc[0])
+        return out[[*group_cols, "id", "component"]]
+
+    return e.groupBy(*group_cols).applyInPandas(solve, schema)

@@ -143,3 +143,23 @@ def test_stream_upsert_survives_restart_and_replay(spark, sf01, tmp_path):
     want = raw.groupBy(*key).agg(F.max("submitted_at").alias("submitted_at"))
     assert got.count() == want.count() == got.select(*key).distinct().count()
     assert got.join(want, key + ["submitted_at"], "left_anti").count() == 0
+
+
+def test_units_are_numbered_per_plant(spark, sf01):
+    from powerloom.plans.units import boiler_generator_units, emission_subplant_ids
+    u = boiler_generator_units(read_table(spark, sf01, "boiler_generator_links"),
+                               read_table(spark, sf01, "generator_reports"),
+                               read_table(spark, sf01, "boiler_fuel")).toPandas()
+    assert not u.duplicated(["plant_id_eia", "node_type", "node_id"]).any()
+    for _, g in u.groupby("plant_id_eia"):
+        assert sorted(g.unit_number.unique()) == list(range(1, g.unit_number.nunique() + 1))
+    links = read_table(spark, sf01, "boiler_generator_links").toPandas()
+    links["generator_id"] = links.generator_id.str.strip().str.replace(r"^0+(?=\d+$)", "", regex=True)
+    links["boiler_id"] = links.boiler_id.str.strip()
+    merged = links.merge(u[u.node_type == "boiler"], left_on=["plant_id_eia", "boiler_id"],
+                         right_on=["plant_id_eia", "node_id"]).merge(
+        u[u.node_type == "generator"], left_on=["plant_id_eia", "generator_id"], right_on=["plant_id_eia", "node_id"])
+    assert (merged.unit_number_x == merged.unit_number_y).all()
+    s = emission_subplant_ids(read_table(spark, sf01, "emission_unit_links")).toPandas()
+    for _, g in s.groupby("plant_id_eia"):
+        assert sorted(g.subplant_id.unique()) == list(range(g.subplant_id.nunique()))
