@@ -96,3 +96,23 @@ def row_count_bounds(spark: SparkSession, base_dir: str, expected: Mapping[str,
                      margin: float = 0.05) -> DataFrame:
     tables = {n: read_table(spark, base_dir, n) for n in expected}
     return row_count_report(tables, expected, ROW_COUNT_KEYS, margin)
+
+
+def write_generators_with_quarantine(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write filed rows that break a rule to a quarantine table, then the cleaned generator table.
+
+    The clean table is written only when no key rule holds after cleaning:
+    every cleaned key is non-null and unique.
+    """
+    import os
+
+    from powerloom.operators.validation import key_violations, require_empty
+    from powerloom.plans.generators import GENERATOR_COLUMNS, GENERATOR_KEY, clean_generators
+
+    filed = read_table(spark, base_dir, "generator_reports")
+    violations = generator_constraint_violations(filed)
+    violations.write.mode("overwrite").parquet(os.path.join(out_dir, "generator_quarantine"))
+    clean = clean_generators(filed, GENERATOR_COLUMNS).select(*GENERATOR_COLUMNS)
+    require_empty(key_violations(clean, GENERATOR_KEY), "generators: key rule broken after cleaning")
+    clean.write.mode("overwrite").parquet(os.path.join(out_dir, "generators"))
+    return spark.read.parquet(os.path.join(out_dir, "generator_quarantine"))

@@ -59,6 +59,10 @@ def missing_demand_days(wide: DataFrame) -> DataFrame:
         .where(F.col("n_missing_days") > 0)
 
 
+def run_missing_demand_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    return missing_demand_days(read_table(spark, base_dir, "demand_hourly_wide"))
+
+
 def annual_demand_summary(hourly: DataFrame) -> DataFrame:
     return hourly.groupBy(KEY, "report_year").agg(
         F.sum(VAL).alias("demand_mwh"), F.max(VAL).alias("peak_demand_mw"), F.avg(VAL).alias("mean_demand_mw"),

@@ -163,3 +163,42 @@ def test_units_are_numbered_per_plant(spark, sf01):
     s = emission_subplant_ids(read_table(spark, sf01, "emission_unit_links")).toPandas()
     for _, g in s.groupby("plant_id_eia"):
         assert sorted(g.subplant_id.unique()) == list(range(g.subplant_id.nunique()))
+
+
+def test_net_generation_upsert_is_idempotent_and_order_free(spark, sf01, tmp_path):
+    from powerloom.plans.net_generation import latest_net_generation, upsert_net_generation
+    out = read_table(spark, sf01, "generator_output")
+    finals = out.where(F.col("data_maturity") == "final")
+    others = out.where(F.col("data_maturity") != "final")
+    a, b = str(tmp_path / "a"), str(tmp_path / "b")
+    upsert_net_generation(spark, finals, a)
+    upsert_net_generation(spark, others, a)
+    upsert_net_generation(spark, others, b)
+    upsert_net_generation(spark, finals, b)
+    upsert_net_generation(spark, finals, b)
+    cols = ["plant_id_eia", "generator_id", "report_date", "net_generation_mwh", "data_maturity"]
+    ta = sorted(spark.read.parquet(a).select(*cols).collect())
+    tb = sorted(spark.read.parquet(b).select(*cols).collect())
+    assert ta == tb == sorted(latest_net_generation(out).select(*cols).collect())
+
+
+def test_emissions_partitions_resume(spark, sf01, tmp_path):
+    from powerloom.plans import emissions
+    df = emissions.run_hourly_emissions(spark, sf01).cache()
+    parts = sorted({(r.year, r.state) for r in df.select("year", "state").distinct().collect()})
+    out = str(tmp_path / "em")
+    emissions.write_hourly_emissions(df, out, rebuild=parts[:1])
+    emissions.write_hourly_emissions(df, out)
+    got = spark.read.parquet(out)
+    assert got.count() == df.count()
+    assert emissions.scan_hourly_emissions(spark, out, years=[parts[0][0]], states=[parts[0][1].lower()],
+                                           columns=["co2_mass_tons"]).count() == \
+        df.where((F.col("year") == parts[0][0]) & (F.col("state") == parts[0][1])).count()
+
+
+def test_steam_plant_ids_have_one_record_per_year(spark, data_root):
+    from powerloom.plans.steam import clean_steam_plants
+    sf = os.path.join(data_root, "sf0.1")
+    ids = linkage.steam_plant_ids(clean_steam_plants(read_table(spark, sf, "ferc_steam_plants"))).toPandas()
+    assert not ids.duplicated(["plant_id_ferc1", "report_year"]).any()
+    assert ids.plant_id_ferc1.nunique() < len(ids)
