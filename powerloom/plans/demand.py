@@ -144,7 +144,8 @@ def run_demand_coverage_filter(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def demand_grid(hourly: DataFrame) -> DataFrame:
-    return ts.hourly_grid(hourly, KEY, TS, VAL)
+    """The hourly values the per-series operators need; they complete each series' grid in its task."""
+    return hourly.select(KEY, TS, VAL)
 
 
 def rolling_median_and_iqr(hourly: DataFrame) -> DataFrame:
@@ -203,9 +204,7 @@ def flag_anomalous_regions(hourly: DataFrame) -> DataFrame:
     prior = runs.join(glob, [KEY, TS]).select(
         KEY, TS, VAL,
         F.coalesce((F.col(VAL) <= 0) | F.col("flagged") | F.col("flag").isNotNull(), F.lit(False)).alias("__prior"))
-    grid = ts.hourly_grid(prior.select(KEY, TS, VAL), KEY, TS, VAL).join(
-        prior.select(KEY, TS, "__prior"), [KEY, TS], "left")
-    return ts.flag_anomalous_regions(grid, KEY, TS, VAL, "__prior")
+    return ts.flag_anomalous_regions(prior, KEY, TS, VAL, "__prior")
 
 
 def run_flag_anomalous_regions(spark: SparkSession, base_dir: str) -> DataFrame:
