@@ -44,3 +44,16 @@ def add_hours(ts, hours) -> Column:
     """Timestamp plus an integer (or column) number of hours, exact (no DST)."""
     h = _col(hours) if not isinstance(hours, int) else F.lit(hours)
     return _col(ts) + F.make_dt_interval(F.lit(0), h.cast("int"), F.lit(0), F.lit(0))
+
+
+def build_date(year, month=None, day=None, default_month: int = 1, default_day: int = 1) -> Column:
+    """Date from year, month and day columns; missing parts default, impossible combinations are null."""
+    m = _col(month) if month is not None else F.lit(default_month)
+    d = _col(day) if day is not None else F.lit(default_day)
+    m = F.coalesce(m.try_cast("int"), F.lit(default_month))
+    d = F.coalesce(d.try_cast("int"), F.lit(default_day))
+    y = _col(year).try_cast("int")
+    month_ok = y.isNotNull() & m.between(1, 12)
+    first = F.when(month_ok, F.make_date(y, m, F.lit(1)))
+    ok = month_ok & d.between(F.lit(1), F.dayofmonth(F.last_day(first)))
+    return F.when(ok, F.make_date(y, m, d))

@@ -34,3 +34,24 @@ def rescale_above(c, threshold: float, divisor: float = 1000.0) -> Column:
 def safe_divide(num, den) -> Column:
     """num / den, null when den is 0 or null (never an error or infinity)."""
     return F.try_divide(_col(num), F.when(_col(den) != 0, _col(den)))
+
+
+def correct_units(c, conversions: list[float], valid_range: tuple[float | None, float | None]) -> Column:
+    """Repair unit errors: keep in-range values, else apply the first conversion factor that lands
+    the value in range; values no conversion rescues become null."""
+    c = _col(c)
+    lo, hi = valid_range
+
+    def inside(x):
+        ok = x.isNotNull()
+        if lo is not None:
+            ok = ok & (x >= F.lit(lo))
+        if hi is not None:
+            ok = ok & (x <= F.lit(hi))
+        return ok
+
+    out = F.when(inside(c), c)
+    for factor in conversions:
+        converted = c * F.lit(factor)
+        out = out.when(inside(converted), converted)
+    return out

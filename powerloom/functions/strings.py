@@ -121,3 +121,41 @@ def clean_supplier_name(c) -> Column:
     out = F.regexp_replace(F.lower(_col(c)), r"\s+", " ")
     out = F.regexp_replace(F.trim(out), r"[,\s]+$", "")
     return F.trim(out)
+
+
+def first_number(c) -> Column:
+    """First signed decimal number found in free text, as a double (null when there is none)."""
+    found = F.regexp_extract(_col(c), r"([-+]?\d*\.?\d+)", 1)
+    return F.when(found == "", F.lit(None).cast("double")).otherwise(found.try_cast("double"))
+
+
+def zero_pad_numeric(c, n_digits: int) -> Column:
+    """Left-pad an all-digit id to `n_digits`; null for non-digit, too-long or all-zero ids."""
+    t = F.regexp_replace(F.trim(_col(c)), r"\.0+$", "")
+    padded = F.lpad(t, n_digits, "0")
+    bad = ~t.rlike(r"^\d+$") | (F.length(t) > n_digits) | (padded == "0" * n_digits)
+    return F.when(bad, F.lit(None).cast("string")).otherwise(padded)
+
+
+def categorize(c, categories: dict, unknown=None, nullable_category: str | None = None) -> Column:
+    """Map spellings to categories: `categories` is {category: [spellings...]} on simplified text.
+
+    Values matching no spelling become `unknown` (null by default); a category
+    named `nullable_category` (such as an explicit "not available") also maps
+    to null.
+    """
+    items = []
+    for cat, spellings in categories.items():
+        for sp in spellings:
+            items += [F.lit(sp), F.lit(None).cast("string") if cat == nullable_category else F.lit(cat)]
+    lookup = F.create_map(*items)
+    key = simplify_text(c)
+    fallback = F.lit(None).cast("string") if unknown is None else F.lit(unknown)
+    return F.when(F.map_contains_key(lookup, key), F.try_element_at(lookup, key)).otherwise(fallback)
+
+
+def phone_number(area, exchange, number) -> Column:
+    """Three filed phone parts joined as NNN-NNN-NNNN, null unless all parts are digits of the right length."""
+    parts = [F.regexp_replace(F.trim(_col(p).cast("string")), r"\.0+$", "") for p in (area, exchange, number)]
+    ok = parts[0].rlike(r"^\d{3}$") & parts[1].rlike(r"^\d{3}$") & parts[2].rlike(r"^\d{4}$")
+    return F.when(ok, F.concat_ws("-", *parts))

@@ -48,3 +48,27 @@ def prefixed_to_rows(df: DataFrame, id_cols: Sequence[str], prefixes: Sequence[s
             fields.append((F.col(name) if name in df.columns else F.lit(None).cast("double")).alias(m))
         structs.append(F.struct(*fields))
     return df.select(*id_cols, F.inline(F.array(*structs)))
+
+
+def suffixed_to_rows(df: DataFrame, id_cols: Sequence[str], value_types: Sequence[str], label: str,
+                     expected_dropped: int | None = None) -> DataFrame:
+    """Columns `<account>_<value type>` become one row per account with one column per value type.
+
+    Columns that match no value type are dropped; `expected_dropped` asserts
+    how many (a schema check, no data pass).
+    """
+    accounts: dict[str, dict[str, str]] = {}
+    used = set(id_cols)
+    for c in df.columns:
+        for vt in value_types:
+            if c.endswith("_" + vt) and c not in id_cols:
+                accounts.setdefault(c[: -len(vt) - 1], {})[vt] = c
+                used.add(c)
+                break
+    dropped = [c for c in df.columns if c not in used]
+    if expected_dropped is not None and len(dropped) != expected_dropped:
+        raise ValueError(f"expected {expected_dropped} unmatched columns, found {dropped}")
+    structs = [F.struct(F.lit(acct).alias(label), *[
+        (F.col(cols[vt]) if vt in cols else F.lit(None)).cast("double").alias(vt) for vt in value_types])
+        for acct, cols in sorted(accounts.items())]
+    return df.select(*id_cols, F.inline(F.array(*structs)))

@@ -282,3 +282,20 @@ def state_hourly_demand(hourly: DataFrame, assignments: DataFrame, population: D
                              F.when(F.col("__sum") != 0, F.col(VAL) * F.col("__total") / F.col("__sum")))
                  .drop("__sum", "__total"))
     return state
+
+
+def categorize_respondents(respondents: DataFrame, ba_ids: DataFrame, util_ids: DataFrame,
+                           priority: str = "balancing_authority") -> DataFrame:
+    """Label each respondent's code as a balancing authority or a utility, with a priority when both.
+
+    `respondents` has (respondent_id, eia_code); `ba_ids` and `util_ids` list
+    the known ids of each kind. Two left semi-flag joins, one `when`.
+    """
+    ba = ba_ids.select(F.col(ba_ids.columns[0]).alias("eia_code")).distinct().withColumn("__ba", F.lit(True))
+    ut = util_ids.select(F.col(util_ids.columns[0]).alias("eia_code")).distinct().withColumn("__ut", F.lit(True))
+    j = respondents.join(ba, "eia_code", "left").join(ut, "eia_code", "left")
+    both_first = "balancing_authority" if priority == "balancing_authority" else "utility"
+    kind = (F.when(F.col("__ba") & F.col("__ut"), F.lit(both_first))
+            .when(F.col("__ba"), F.lit("balancing_authority"))
+            .when(F.col("__ut"), F.lit("utility")))
+    return j.select(*respondents.columns, kind.alias("respondent_type"))

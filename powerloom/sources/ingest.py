@@ -241,3 +241,21 @@ def ingest_xbrl(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, D
         F.when(F.max(F.col("instant").isNotNull().cast("int")) == 1, "instant").otherwise("duration")
         .alias("period_type"), F.count(F.lit(1)).alias("n_facts"))
     return instant, duration, meta
+
+
+# ---------------------------------------------------------------- provisional updates
+
+
+def append_provisional(annual: DataFrame, monthly: DataFrame, annual_maturity: str = "final",
+                       monthly_maturity: str = "monthly_update", maturity_col: str = "data_maturity") -> DataFrame:
+    """Append monthly updates to an annual page, labelling each row's filing maturity.
+
+    Rows that already carry a maturity (such as 'provisional' early releases)
+    keep it; columns present in only one source are null in the other.
+    """
+    def label(df: DataFrame, default: str) -> DataFrame:
+        if maturity_col in df.columns:
+            return df.withColumn(maturity_col, F.coalesce(F.col(maturity_col), F.lit(default)))
+        return df.withColumn(maturity_col, F.lit(default))
+
+    return label(annual, annual_maturity).unionByName(label(monthly, monthly_maturity), allowMissingColumns=True)
