@@ -185,3 +185,37 @@ def dissolve_rectangles(df: DataFrame, by: Sequence[str], sums: Sequence[str] =
 
     areas = boxes.select(*by, "xmin", "ymin", "xmax", "ymax").groupBy(*by).applyInPandas(union_area, schema)
     return attrs.join(areas, list(by))
+
+
+def self_union_rectangles(df: DataFrame, id_col: str, group_cols: Sequence[str] = ()) -> DataFrame:
+    """Cut overlapping axis-aligned rectangles into disjoint pieces tagged with the ids covering them.
+
+    Within each group the rectangles' edges split the plane into cells
+    (coordinate compression); each covered cell is one piece with its sorted
+    source ids and area. One task per group, so groups should be bounded
+    (a region's features, not a whole layer).
+    """
+    by = list(group_cols)
+    boxes = df.select(*by, id_col, *ring_bbox("ring"))
+    types = dict(boxes.dtypes)
+    schema = ", ".join([f"`{c}` {types[c]}" for c in by] +
+                       [f"sources array<{types[id_col]}>", "xmin double", "ymin double", "xmax double",
+                        "ymax double", "area double"])
+
+    def cut(pdf: pd.DataFrame) -> pd.DataFrame:
+        xs = np.unique(np.concatenate([pdf["xmin"], pdf["xmax"]]))
+        ys = np.unique(np.concatenate([pdf["ymin"], pdf["ymax"]]))
+        cover: dict = {}
+        for ident, x0, y0, x1, y1 in zip(pdf[id_col], pdf["xmin"], pdf["ymin"], pdf["xmax"], pdf["ymax"]):
+            for i in range(np.searchsorted(xs, x0), np.searchsorted(xs, x1)):
+                for j in range(np.searchsorted(ys, y0), np.searchsorted(ys, y1)):
+                    cover.setdefault((i, j), []).append(ident)
+        rows = []
+        for (i, j), ids in sorted(cover.items()):
+            rows.append({**{c: pdf[c].iloc[0] for c in by}, "sources": sorted(ids), "xmin": xs[i], "ymin": ys[j],
+                         "xmax": xs[i + 1], "ymax": ys[j + 1], "area": (xs[i + 1] - xs[i]) * (ys[j + 1] - ys[j])})
+        return pd.DataFrame(rows, columns=[*by, "sources", "xmin", "ymin", "xmax", "ymax", "area"])
+
+    if not by:
+        return self_union_rectangles(df.withColumn("__all", F.lit(0)), id_col, ["__all"]).drop("__all")
+    return boxes.groupBy(*by).applyInPandas(cut, schema)

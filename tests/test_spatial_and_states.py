@@ -52,3 +52,14 @@ def test_state_demand_split_and_scaled(spark):
     assert out["AL"].scaled_demand_mwh == 150.0 and out["GA"].scaled_demand_mwh is None
     mean = {r.state: r.demand_mwh for r in state_hourly_demand(hourly, assign, pop, mean_overlaps=True).collect()}
     assert mean["GA"] == 25.0 / 2 + 50.0 / 2
+
+
+def test_self_union_cuts_disjoint_pieces(spark):
+    from powerloom.operators.geometry import self_union_rectangles
+    df = spark.createDataFrame([("g", "A", _rect(0.0, 0.0, 3.0, 1.0)), ("g", "B", _rect(2.0, 0.0, 4.0, 1.0))],
+                               f"grp string, id string, {RING}")
+    pieces = self_union_rectangles(df, "id", ["grp"]).collect()
+    by_sources = {tuple(r.sources): r.area for r in pieces}
+    assert by_sources[("A", "B")] == 1.0
+    assert sum(r.area for r in pieces) == 4.0
+    assert sum(r.area for r in pieces if "A" in r.sources) == 3.0
