@@ -202,3 +202,9 @@ def test_steam_plant_ids_have_one_record_per_year(spark, data_root):
     ids = linkage.steam_plant_ids(clean_steam_plants(read_table(spark, sf, "ferc_steam_plants"))).toPandas()
     assert not ids.duplicated(["plant_id_ferc1", "report_year"]).any()
     assert ids.plant_id_ferc1.nunique() < len(ids)
+
+
+def test_plant_part_totals_match_generators(spark, sf01, odd):
+    from powerloom.plans.plant_parts import run_plant_part_totals_check
+    for base in (sf01, odd):
+        assert run_plant_part_totals_check(spark, base).count() == 0
