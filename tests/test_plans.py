@@ -59,3 +59,12 @@ def test_period_bounds_reach_the_scan(spark, data_root):
     text = plan_text(net_generation.run_period_bounded_scan(spark, f"{data_root}/sf0.001"))
     pushed = [line for line in text.splitlines() if line.strip().startswith("PushedFilters")]
     assert any("report_date" in p for p in pushed) and any("report_year" in p for p in pushed)
+
+
+@pytest.mark.parametrize("job", [emissions.run_hourly_emissions, generators.run_generator_survey,
+                                 net_generation.run_net_generation_upsert, plants.run_plant_entity_harvest],
+                         ids=lambda j: j.__name__)
+def test_deduplication_combines_map_side(spark, data_root, job):
+    # A key holding a large share of the rows must be reduced before the shuffle, not after.
+    text = plan_text(job(spark, f"{data_root}/sf0.001"))
+    assert "partial_min" in text or "partial_count" in text
