@@ -191,6 +191,9 @@ def test_emissions_partitions_resume(spark, sf01, tmp_path):
     emissions.write_hourly_emissions(df, out)
     got = spark.read.parquet(out)
     assert got.count() == df.count()
+    combined = str(tmp_path / "combined")
+    emissions.compact_hourly_emissions(spark, out, combined)
+    assert spark.read.parquet(combined).count() == df.count()
     assert emissions.scan_hourly_emissions(spark, out, years=[parts[0][0]], states=[parts[0][1].lower()],
                                            columns=["co2_mass_tons"]).count() == \
         df.where((F.col("year") == parts[0][0]) & (F.col("state") == parts[0][1])).count()
@@ -208,3 +211,12 @@ def test_plant_part_totals_match_generators(spark, sf01, odd):
     from powerloom.plans.plant_parts import run_plant_part_totals_check
     for base in (sf01, odd):
         assert run_plant_part_totals_check(spark, base).count() == 0
+
+
+def test_quarantine_then_clean_generators(spark, sf01, tmp_path):
+    from powerloom.plans.checks import write_generators_with_quarantine
+    quarantine = write_generators_with_quarantine(spark, sf01, str(tmp_path))
+    clean = spark.read.parquet(str(tmp_path / "generators"))
+    assert clean.count() == clean.select("plant_id_eia", "generator_id", "report_year").distinct().count()
+    assert set(r.rule for r in quarantine.select("rule").distinct().collect()) <= {
+        "null_key", "duplicate_key", "capacity_range", "status_enum"}
