@@ -76,8 +76,8 @@ def attach_footnotes(classified: DataFrame, filing: Sequence[str], text_cols: Se
     """Data lines joined to the note lines of the same filing that share a footnote marker.
 
     Returns one row per data line and marker, with the note text (null when the
-    filing has no note for the marker) and licence numbers found in the note,
-    excluding four-digit years and numbers that look like page references.
+    filing has no note for the marker) and licence numbers found in the note:
+    runs of three or more digits, excluding those that read as years (19xx, 20xx).
     """
     text = F.lower(F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("")) for c in text_cols]))
     marked = classified.select("*", F.explode(F.regexp_extract_all(text, F.lit(MARKER_PATTERN), 1)).alias("marker"))
