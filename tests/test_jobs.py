@@ -220,3 +220,20 @@ def test_quarantine_then_clean_generators(spark, sf01, tmp_path):
     assert clean.count() == clean.select("plant_id_eia", "generator_id", "report_year").distinct().count()
     assert set(r.rule for r in quarantine.select("rule").distinct().collect()) <= {
         "null_key", "duplicate_key", "capacity_range", "status_enum"}
+
+
+def test_approx_percentiles_within_rank_bound(spark, sf01):
+    import math
+
+    from powerloom.plans import demand
+    hourly = demand.run_hourly_demand(spark, sf01).where(F.col("demand_mwh").isNotNull()).toPandas()
+    approx = demand.run_approx_demand_percentiles(spark, sf01).toPandas()
+    assert len(approx) == 3 * hourly.groupby(["respondent_id", "report_year"]).ngroups
+    for _, r in approx.iterrows():
+        vals = np.sort(hourly[(hourly.respondent_id == r.respondent_id)
+                              & (hourly.report_year == r.report_year)].demand_mwh.to_numpy())
+        n = len(vals)
+        target = math.ceil(r.p * n)
+        ranks = np.flatnonzero(vals == r.value) + 1
+        assert ranks.size, "value must be one of the group's values"
+        assert np.min(np.abs(ranks - target)) <= 0.01 * n
