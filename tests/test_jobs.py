@@ -237,3 +237,19 @@ def test_approx_percentiles_within_rank_bound(spark, sf01):
         ranks = np.flatnonzero(vals == r.value) + 1
         assert ranks.size, "value must be one of the group's values"
         assert np.min(np.abs(ranks - target)) <= 0.01 * n
+
+
+def test_imputation_on_filed_demand(spark, sf01):
+    from powerloom.plans import demand
+    hourly = demand.run_hourly_demand(spark, sf01)
+    filled = demand.demand_imputation(hourly).cache()
+    r = filled.agg(F.min("demand_mwh").alias("lo"), F.count("demand_mwh").alias("n"), F.count("*").alias("rows")).first()
+    assert r.lo > 0 and r.n == r.rows
+    kept = filled.where(~F.col("imputed")).join(
+        hourly.select("respondent_id", "utc_datetime", F.col("demand_mwh").alias("orig")),
+        ["respondent_id", "utc_datetime"])
+    assert kept.where(F.col("orig") != F.col("demand_mwh")).count() == 0
+    metrics = demand.imputation_error_metrics(hourly).toPandas()
+    years, resp = metrics[metrics.level == "year"], metrics[metrics.level == "respondent"]
+    assert years.n.sum() == resp.n.sum() > 0
+    assert resp.mape.median() < 0.10
