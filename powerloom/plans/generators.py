@@ -181,7 +181,8 @@ def active_generators(gens_clean: DataFrame, gen_output: DataFrame) -> DataFrame
 
 
 def run_active_generators(spark: SparkSession, base_dir: str) -> DataFrame:
-    return active_generators(clean_generators(read_table(spark, base_dir, "generator_reports")),
+    return active_generators(clean_generators(read_table(spark, base_dir, "generator_reports"),
+                                              ["operational_status", "generator_retirement_date"]),
                              read_table(spark, base_dir, "generator_output"))
 
 

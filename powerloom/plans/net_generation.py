@@ -88,7 +88,8 @@ def join_and_fill_calendar(net_gen: DataFrame, gens_clean: DataFrame) -> DataFra
 
 def run_join_and_fill_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
     return join_and_fill_calendar(_clean_id_output(read_table(spark, base_dir, "generator_output")),
-                                  clean_generators(read_table(spark, base_dir, "generator_reports")))
+                                  clean_generators(read_table(spark, base_dir, "generator_reports"),
+                                                   ["report_date", "capacity_mw"]))
 
 
 def expand_generators_monthly(gens_clean: DataFrame) -> DataFrame:
@@ -98,7 +99,9 @@ def expand_generators_monthly(gens_clean: DataFrame) -> DataFrame:
 
 
 def run_expand_and_forward_fill(spark: SparkSession, base_dir: str) -> DataFrame:
-    return expand_generators_monthly(clean_generators(read_table(spark, base_dir, "generator_reports")))
+    return expand_generators_monthly(clean_generators(
+        read_table(spark, base_dir, "generator_reports"),
+        ["report_date", "capacity_mw", "prime_mover_code", "operational_status"]))
 
 
 def capacity_factor_monthly(net_gen: DataFrame, gens_clean: DataFrame,
@@ -114,7 +117,8 @@ def capacity_factor_monthly(net_gen: DataFrame, gens_clean: DataFrame,
 
 def run_capacity_factor_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     return capacity_factor_monthly(_clean_id_output(read_table(spark, base_dir, "generator_output")),
-                                   clean_generators(read_table(spark, base_dir, "generator_reports")))
+                                   clean_generators(read_table(spark, base_dir, "generator_reports"),
+                                                    ["report_date", "capacity_mw"]))
 
 
 def period_bounded_scan(output: DataFrame, gens: DataFrame, start_date: str, end_date: str) -> DataFrame:
