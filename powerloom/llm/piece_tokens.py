@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from powerloom.llm.worker_state import remembered
 
@@ -28,6 +29,12 @@ class IrregularPiece(ValueError):
     """A piece touches white space, so its bounds are no safe cuts."""
 
 
+def byte_alphabet() -> Callable[[str], str]:
+    """How byte-level tokenizers write a text without white space inside: ASCII as it is, else a character per byte."""
+    mapper = ByteLevel(add_prefix_space=False, use_regex=False)
+    return lambda text: text if text.isascii() else mapper.pre_tokenize_str(text)[0][0]
+
+
 class PieceTable(dict):
     """piece -> value, filled on demand."""
 
@@ -56,6 +63,7 @@ class BytePieces:
     def __init__(self, path: str, value: Callable[[list[int]], object]):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        self.alphabet = byte_alphabet()
         self.value = value
         self.first = PieceTable(lambda piece: self._piece("", "", piece, self.first))
         self.later = PieceTable(lambda piece: self._piece(" ", "Ġ", piece, self.later))
@@ -66,12 +74,11 @@ class BytePieces:
         return self.value(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _piece(self, space: str, mapped: str, piece: str, table: PieceTable):
-        """Value of `space` + `piece`; the byte-level alphabet writes `space` as `mapped` and keeps ASCII letters."""
-        if piece.isascii():
-            if piece.isalpha():
-                return self.value([token.id for token in self.model.tokenize(mapped + piece)])
-            if piece[-1] in ",." and piece[:-1].isalpha():
-                return table[piece[:-1]] + self.marks[piece[-1]]
+        """Value of `space` + `piece`; the byte-level alphabet writes `space` as `mapped`."""
+        if piece.isalpha():  # one pre-token
+            return self.value([token.id for token in self.model.tokenize(mapped + self.alphabet(piece))])
+        if piece[-1] in ",." and piece[:-1].isalpha():
+            return table[piece[:-1]] + self.marks[piece[-1]]
         head, line_end, rest = piece.partition("\n")
         if line_end and head and not head[-1].isspace() and not rest[0].isspace():
             return table[head] + self.marks[line_end] + self.first[rest]
