@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from powerloom.llm.piece_tokens import PieceTable, byte_alphabet
-from powerloom.llm.storage import written
+from powerloom.llm.storage import slices, written
 from powerloom.llm.worker_state import remembered
 from powerloom.sources.tables import read_table
 
@@ -120,11 +120,11 @@ def encoded_batch(encoder: WordEncoder, keys: pa.Array, name: str, found: list[b
 def repeated_slots(texts: DataFrame) -> np.ndarray:
     """Bitmap of the slots of all chunks that occur more than once."""
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.RecordBatch.from_arrays([pa.array([xxhash.xxh3_128_digest(c) for text in batch.column("text").to_pylist() for c in cut(text)], pa.binary())], ["chunk"])
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.RecordBatch.from_arrays([pa.array(map(slot, batch.column("chunk").to_pylist()), pa.int64())], ["slot"])
 
     repeated = texts.select("text").mapInArrow(hashes, "chunk binary").groupBy("chunk").count().where("count > 1").select("chunk")
@@ -153,13 +153,13 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def encode_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_path)
-        for batch in batches:
+        for batch in slices(batches):
             listed = batch.column("text").to_pylist()
             alone = [i for i, text in enumerate(listed) if not is_shared(text, map(xxhash.xxh3_128_digest, cut(text)))]
             yield encoded_batch(encoder, batch.column("doc_id").take(pa.array(alone, pa.int64())), "doc_id", [encoder.encode(listed[i]) for i in alone])
 
     def shared_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for i, text in enumerate(batch.column("text").to_pylist()):
                 chunks = cut(text)
@@ -174,7 +174,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_path)
-        for batch in batches:
+        for batch in slices(batches):
             heads, cores, tails = zip(*map(ends_of, batch.column("text").to_pylist())) if len(batch) else ((), (), ())
             ids = [None if core is None else encoder.encode(core) for core in cores]
             yield pa.RecordBatch.from_arrays([batch.column("chunk"), pa.array(heads, pa.string()), pa.array(ids, pa.binary()), pa.array(tails, pa.string())],
@@ -182,7 +182,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_path)
-        for batch in batches:
+        for batch in slices(batches):
             found = [join_chunks(encoder, sorted(chunks, key=lambda c: c["place"])) for chunks in batch.column("chunks").to_pylist()]
             yield encoded_batch(encoder, batch.column("whole"), "whole", found)
 

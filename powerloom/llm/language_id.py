@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from powerloom.llm.storage import text_key, without, written
+from powerloom.llm.storage import slices, text_key, without, written
 from powerloom.sources.tables import read_table
 
 LANGUAGES = ("de", "en", "es", "fr")
@@ -45,7 +45,7 @@ def trigram_model(records: DataFrame, languages: tuple[str, ...]) -> np.ndarray:
     """Log-likelihood of each bucket (rows) under each language (columns), from all records that declare one."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(languages), BUCKETS), np.int64)
-        for batch in batches:
+        for batch in slices(batches):
             for declared, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 counts[languages.index(declared)] += np.bincount(trigrams(text), minlength=BUCKETS)
         language, bucket = counts.nonzero()
@@ -70,7 +70,7 @@ def text_evidence(records: DataFrame, model: np.ndarray, languages: tuple[str, .
     schema = ", ".join(f"`{c}` {records.schema[c].dataType.simpleString()}" for c in kept)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             likelihoods, best = [], []
             for text in batch.column("text").to_pylist():
                 found = trigrams(text)

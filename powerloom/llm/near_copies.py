@@ -29,7 +29,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from powerloom.llm.storage import text_key, without, written
+from powerloom.llm.storage import slices, text_key, without, written
 from powerloom.operators.graph import union_find
 from powerloom.sources.tables import read_table
 
@@ -61,7 +61,7 @@ def fingerprints(docs: DataFrame, words: int) -> DataFrame:
     rows = docs.select("doc_id", text_key().alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [fingerprint(text, words) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), pa.array(found, pa.int64())], ["doc_id", "text_key", "fingerprint"])
 

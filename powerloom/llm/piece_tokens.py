@@ -21,8 +21,8 @@ from powerloom.llm.worker_state import remembered
 # Before each single space that stands between two visible characters.
 SAFE_CUT = re.compile(r"(?<=\S)(?= \S)")
 
-# Remembered pieces per table; beyond that a table starts afresh, which bounds a worker's memory.
-TABLE_LIMIT = 600_000
+# New pieces that a table takes before it forgets those unused since the last such turn. Bounds a worker's memory.
+TURN = 350_000
 
 
 class IrregularPiece(ValueError):
@@ -41,12 +41,16 @@ class PieceTable(dict):
     def __init__(self, make: Callable[[str], object]):
         super().__init__()
         self.make = make
+        self.older: dict = {}
 
     def __missing__(self, piece: str):
-        if not piece or piece[0].isspace() or piece[-1].isspace():
-            raise IrregularPiece
-        value = self.make(piece)
-        if len(self) >= TABLE_LIMIT:
+        value = self.older.get(piece)
+        if value is None:
+            if not piece or piece[0].isspace() or piece[-1].isspace():
+                raise IrregularPiece
+            value = self.make(piece)
+        if len(self) >= TURN:
+            self.older = dict(self)
             self.clear()
         self[piece] = value
         return value

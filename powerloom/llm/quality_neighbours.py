@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from powerloom.llm.language_id import trigrams
+from powerloom.llm.storage import slices
 from powerloom.sources.tables import read_table
 
 # Hashed features of a document: 2 ** 11.
@@ -60,7 +61,7 @@ def bucket_rarity(texts: DataFrame) -> np.ndarray:
     """Inverse document frequency of each feature over all rows of `texts`."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = np.zeros(1 << FEATURE_BITS, np.int64), 0
-        for batch in batches:
+        for batch in slices(batches):
             for text in batch.column("text").to_pylist():
                 held[np.unique(trigrams(text) >> (16 - FEATURE_BITS))] += 1
                 rows += 1
@@ -111,7 +112,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 4000, dimens
         .join(texts.select("doc_id").distinct(), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
 
     def to_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             for i in range(0, len(batch), BLOCK):
                 block = batch.slice(i, BLOCK)
                 listed = block.column("text").to_pylist()
@@ -130,7 +131,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 4000, dimens
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rarity, axes, examples, quality = shared.value
-        for batch in batches:
+        for batch in slices(batches):
             blocks = [batch.column("text").slice(i, BLOCK).to_pylist() for i in range(0, len(batch), BLOCK)]
             scores = [vote(latent(features(texts, rarity), axes, shape(texts)), examples, quality, neighbours) for texts in blocks]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.concatenate(scores) if scores else [], pa.float64())], ["doc_id", "score"])

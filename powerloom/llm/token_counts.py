@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from powerloom.llm.piece_tokens import byte_pieces
+from powerloom.llm.storage import slices
 from powerloom.sources.tables import read_table
 
 # Characters of a chunk, which then runs on to the next safe cut.
@@ -59,7 +60,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> Data
         .select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             n = count_batch(batch.column("text").to_pylist(), tokenizer_path)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"), pa.array(n, pa.int64())],
                                              ["doc_id", "n_bytes", "n_tokens"])

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from powerloom.llm.piece_tokens import byte_pieces
+from powerloom.llm.storage import slices
 from powerloom.session import scratch_path
 from powerloom.sources.tables import read_table
 
@@ -74,7 +75,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = byte_pieces(tokenizer_path, kind)
-        for batch in batches:
+        for batch in slices(batches):
             records = [frame(doc_id, b"".join(pieces.values(text) + [end]), width)
                        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
