@@ -34,7 +34,7 @@ from powerloom.sources.tables import read_table
 
 # Length and its check, payload check, document id and bytes per token id.
 HEAD, CHECK, ID = "<QI", "<I", "<qB"
-INDEX_TYPE = "part int, offset long, length long, doc_id long, in_part long, n_tokens long"
+INDEX_TYPE = "part int, offset long, length long, doc_id long, in_part long, n_tokens long, ids_crc32 long"
 FILE_NUMBER = r"part-(\d+)"
 
 
@@ -92,9 +92,10 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_index(spark: SparkSession, folder: str, index_folder: str) -> DataFrame:
-    """Scan the record files and write one index row per record: place, document id and number of tokens.
+    """Read the record files back and write one index row per record: place, document id, and number and CRC-32 of its ids.
 
-    `start` is the number of ids in all records before.
+    The CRC-32 is over the ids as 32-bit numbers, whatever their width in the
+    file. `start` is the number of ids in all records before.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,12 +103,12 @@ def write_index(spark: SparkSession, folder: str, index_folder: str) -> DataFram
                 data, offset, before, rows = memoryview(data.as_buffer()), 0, 0, []
                 while offset < len(data):
                     doc_id, ids, end = parse(data, offset)
-                    rows.append((part, offset, end - offset, doc_id, before, len(ids)))
+                    rows.append((part, offset, end - offset, doc_id, before, len(ids), zlib.crc32(ids.astype("<u4"))))
                     before, offset = before + len(ids), end
                 if rows:
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.int64()] * 5)],
-                        ["part", "offset", "length", "doc_id", "in_part", "n_tokens"])
+                        [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32()] + [pa.int64()] * 6)],
+                        ["part", "offset", "length", "doc_id", "in_part", "n_tokens", "ids_crc32"])
 
     scanned = _files(spark, folder).mapInArrow(scan, INDEX_TYPE)
     scanned.write.parquet(index_folder)
@@ -141,7 +142,7 @@ def read_records(spark: SparkSession, folder: str, index: DataFrame) -> DataFram
 
 
 def run_token_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write all documents as token records below the shared checkpoint folder, then read them back through the index.
+    """Write all documents as token records below the shared checkpoint folder, then read them back into the index.
 
     Returns each document's first position in the whole id sequence, its
     number of ids and their CRC-32.
@@ -149,6 +150,4 @@ def run_token_records(spark: SparkSession, base_dir: str) -> DataFrame:
     root = scratch_path(spark, "token-records")
     write_records(read_table(spark, base_dir, "documents"), os.path.join(root, "records"),
                   os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    index = write_index(spark, os.path.join(root, "records"), os.path.join(root, "index"))
-    return read_records(spark, os.path.join(root, "records"), index) \
-        .select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return write_index(spark, os.path.join(root, "records"), os.path.join(root, "index")).select("doc_id", "start", "n_tokens", "ids_crc32")
