@@ -22,7 +22,7 @@ from powerloom.llm.worker_state import remembered
 SAFE_CUT = re.compile(r"(?<=\S)(?= \S)")
 
 # New pieces that a table takes before it forgets those unused since the last such turn. Bounds a worker's memory.
-TURN = 350_000
+TURN = 250_000
 
 
 class IrregularPiece(ValueError):
