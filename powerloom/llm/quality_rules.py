@@ -113,7 +113,9 @@ def judge_quality(docs: DataFrame, least_chars: int = 200, least_common_words: i
     columns are ignored.
     """
     measured = written(measure(docs), "quality-measures")
-    judged = measured.join(reference(measured, "classes"), "lang", "left").join(reference(measured, "words"), "lang", "left").select(
+    # One row per language of COMMON_WORDS, and one for the rest.
+    classes, words = [F.broadcast(reference(measured, histogram)) for histogram in ("classes", "words")]
+    judged = measured.join(classes, "lang", "left").join(words, "lang", "left").select(
         "*", distance("classes", "classes_shares").alias("class_distance"),
         F.when(F.col("words_shares").isNotNull(), distance("words", "words_shares")).alias("word_distance"),
         F.aggregate("words", F.lit(0), lambda a, x: a + x["n"]).alias("common"))
