@@ -1,10 +1,11 @@
 """Byte-pair encoding and decoding that encodes repeated stretches of text once.
 
 A rolling hash cuts texts where their content says so, hence equal stretches
-in different documents fall into equal chunks. Chunks that occur once are
-encoded where they are. Documents with a repeated chunk send their chunks
-through a shuffle that leaves one of each; that one is encoded, and its tokens
-return to all places where it occurs.
+in different documents fall into equal chunks. Documents that consist mostly of
+repeated chunks send them through a shuffle that leaves one of each; that one
+is encoded, and its tokens return to all places where it occurs. Other
+documents are encoded where they are, since to move them would cost more than
+their few repeated chunks.
 
 A cut may fall into a word, whose tokens then depend on both sides. So the
 word at each join is encoded anew from the text across it, reaching on over
@@ -146,16 +147,16 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     id_type = texts.schema["doc_id"].dataType.simpleString()
     bitmap = docs.sparkSession.sparkContext.broadcast(np.packbits(repeated_slots(texts)))
 
-    def is_shared(text: str, chunks: list[bytes]) -> bool:
-        """Whether a text may hold a repeated chunk. One with odd control characters has no safe joins and stays whole."""
-        slots = bitmap.value
-        return any(slots[s >> 3] >> (7 - (s & 7)) & 1 for s in map(slot, chunks)) and not any(c in text for c in NOT_WHITE)
+    def is_shared(text: str, chunks: list[bytes], hashes: list[bytes]) -> bool:
+        """Whether repeated chunks may fill half of a text. One with odd control characters has no safe joins and stays whole."""
+        repeated = sum(len(c) for c, s in zip(chunks, map(slot, hashes)) if bitmap.value[s >> 3] >> (7 - (s & 7)) & 1)
+        return 2 * repeated > sum(map(len, chunks)) and not any(c in text for c in NOT_WHITE)
 
     def encode_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_path)
         for batch in slices(batches):
             listed = batch.column("text").to_pylist()
-            alone = [i for i, text in enumerate(listed) if not is_shared(text, map(xxhash.xxh3_128_digest, cut(text)))]
+            alone = [i for i, text in enumerate(listed) if not is_shared(text, chunks := cut(text), list(map(xxhash.xxh3_128_digest, chunks)))]
             yield encoded_batch(encoder, batch.column("doc_id").take(pa.array(alone, pa.int64())), "doc_id", [encoder.encode(listed[i]) for i in alone])
 
     def shared_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +164,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             rows = []
             for i, text in enumerate(batch.column("text").to_pylist()):
                 chunks = cut(text)
-                if is_shared(text, hashes := list(map(xxhash.xxh3_128_digest, chunks))):
+                if is_shared(text, chunks, hashes := list(map(xxhash.xxh3_128_digest, chunks))):
                     whole = xxhash.xxh3_128_digest(b"".join(chunks))
                     rows += [(i, whole, place, h, chunk.decode("utf-8", "surrogatepass")) for place, (h, chunk) in enumerate(zip(hashes, chunks))]
             if rows:
