@@ -80,8 +80,10 @@ def scan_versions(versions: DataFrame, ledger_dir: str, rules: tuple[Rule, ...]
     # One holder's text stands for all copies. The small side is hashed, so texts are not sorted.
     held = texts.join(unseen.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("holder")) & (F.sha2("text", 256) == F.col("blob")))
     spans = F.array_sort(F.concat(*[rule_spans(F.col("text"), rank, rule) for rank, rule in enumerate(rules)]))
-    held.select("blob", F.lit(version).alias("rules"), spans.alias("spans")).write.mode("append").parquet(ledger_dir)
-    # A holder may be listed twice, and two scans may add the same content.
+    # A repeated row holds its content twice.
+    scanned = held.select("blob", F.lit(version).alias("rules"), spans.alias("spans")).dropDuplicates(["blob"])
+    scanned.write.mode("append").parquet(ledger_dir)
+    # Two scans at the same time may add the same content.
     found = spark.read.schema(LEDGER).parquet(ledger_dir).where(F.col("rules") == version).dropDuplicates(["blob"])
     return paths.join(found.drop("rules"), "blob")
 

@@ -53,11 +53,10 @@ def shard_sizes(rows: DataFrame, n_shards: int) -> list[int]:
     return [found.get(s, 0) for s in range(n_shards)]
 
 
-def propagate(linked: DataFrame, others: list[int], n_shards: int, rounds: int, slack: float) -> DataFrame:
-    """Let the rows of each `link` gather in few shards, beside `others` rows that stay in each shard."""
+def propagate(linked: DataFrame, capacity: int, n_shards: int, rounds: int) -> DataFrame:
+    """Let the rows of each `link` gather in few shards, none of which takes more than `capacity` linked rows."""
     for turn in range(rounds):
-        sizes = [n + m for n, m in zip(shard_sizes(linked, n_shards), others)]
-        capacity = max(1.0, sum(sizes) / n_shards)
+        sizes = shard_sizes(linked, n_shards)
         places = linked.groupBy("link", "shard").agg(F.count("*").alias("n"))
         # The fullest shards of a text, as many as its copies need.
         fullest = F.reverse(F.array_sort(F.collect_list(F.struct("n", F.xxhash64("link", "shard").alias("tie"), "shard"))))
@@ -69,7 +68,7 @@ def propagate(linked: DataFrame, others: list[int], n_shards: int, rounds: int,
         requests = {(r["shard"], r["to"]): r["count"]
                     for r in asked.where("`to` != shard").groupBy("shard", "to").count().collect()}
         linked = asked.withColumn("shard", F.when(
-            fraction("key", F.lit(turn)) < lookup(grants(requests, sizes, capacity * (1 + slack)), F.col("to")), F.col("to"))
+            fraction("key", F.lit(turn)) < lookup(grants(requests, sizes, capacity), F.col("to")), F.col("to"))
             .otherwise(F.col("shard"))).drop("to")
         if not requests:
             break
@@ -104,13 +103,13 @@ def level(rows: DataFrame, n_shards: int) -> DataFrame:
         .withColumns({"shard": to.cast("int"), "slot": slot.cast("long")}).drop("over", "bucket", "before")
 
 
-def assign_shards(docs: DataFrame, n_shards: int = 40, rounds: int = 4, slack: float = 0.1) -> DataFrame:
+def assign_shards(docs: DataFrame, n_shards: int = 40, rounds: int = 4) -> DataFrame:
     """`doc_id`, `size`, `text_crc32`, `shard`, `slot` of each row of `docs`; the counts of the shards differ by one at most.
 
     Null texts count as empty texts, which are equal and so linked like any
     others. Repeated rows take a slot each. Other columns are ignored.
-    `slack` is the share by which a shard may outgrow the mean while documents
-    gather; unlinked documents make up for it at the end. An empty table has no rows in the result.
+    Documents without copies make room for those that gather. An empty table
+    has no rows in the result.
     """
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", (F.octet_length(text) + RECORD_BYTES).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
@@ -121,7 +120,7 @@ def assign_shards(docs: DataFrame, n_shards: int = 40, rounds: int = 4, slack: f
     copied = rows.groupBy("link").count().where("count > 1").select("link", F.lit(True).alias("linked"))
     rows = written(rows.join(copied, "link", "left").withColumn("linked", F.coalesce("linked", F.lit(False))), "shard-links")
     alone = rows.where("!linked")
-    gathered = propagate(rows.where("linked"), shard_sizes(alone, n_shards), n_shards, rounds, slack)
+    gathered = propagate(rows.where("linked"), max(1, rows.count() // n_shards), n_shards, rounds)
     return level(alone.unionByName(gathered), n_shards).select("doc_id", "size", "text_crc32", "shard", "slot")
 
 
