@@ -166,6 +166,10 @@ def merge_instant_duration(instant: DataFrame, duration: DataFrame, keys: Sequen
     bad = ia.join(da, list(keys)).where(F.col("__ia") != F.col("__da")).limit(5).collect()
     if bad:
         raise ValueError(f"instant and duration axes differ: {[r.asDict() for r in bad]}")
+    for kind, facts in (("instant", instant), ("duration", duration)):
+        repeated = facts.groupBy(*keys, axes_col).count().where("count > 1").limit(5).collect()
+        if repeated:
+            raise ValueError(f"repeated {kind} facts: {[r.asDict() for r in repeated]}")
     return instant.join(duration, [*keys, axes_col], "full_outer")
 
 

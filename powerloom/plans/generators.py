@@ -122,7 +122,7 @@ def encode_codes(df: DataFrame, column: str, good_codes: list[str]) -> DataFrame
     good = F.array(*[F.lit(c) for c in good_codes])
     bad = (df.select(F.col(column).alias("v"), code.alias("c"))
            .where(F.col("c").isNotNull() & ~F.array_contains(good, F.col("c")))
-           .select("v").distinct().limit(100).collect())
+           .select("v").distinct().collect())
     if bad:
         raise ValueError(f"unknown {column} values: {sorted(r['v'] for r in bad)}")
     return df.withColumn(column, code)

@@ -49,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     for local test sessions.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and not spark.sparkContext.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not root:
         root = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"powerloom-{uuid.uuid4().hex[:12]}")
         spark.conf.set("spark.checkpoint.dir", root)

@@ -108,8 +108,8 @@ def ingest_zipped_csvs(spark: SparkSession, path_glob: str, schema: StructType,
 BULK_SERIES_SCHEMA = ("series_id string, name string, units string, f string, "
                       "data array<array<string>>")
 
-# Bulk series kept for delivered fuel: receipts, average cost and quality.
-FUEL_SERIES_PATTERN = r"^ELEC\.(RECEIPTS|COST|ASH_CONTENT|SULFUR_CONTENT)\."
+# Bulk series kept for delivered fuel: receipts and average cost, each per heat content.
+FUEL_SERIES_PATTERN = r"^ELEC\.(RECEIPTS|COST)(_BTU)?\."
 
 
 def ingest_bulk_series(spark: SparkSession, path: str, series_pattern: str = FUEL_SERIES_PATTERN

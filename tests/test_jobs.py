@@ -56,27 +56,29 @@ def test_spread_annual_reports_keeps_totals(spark):
     assert sorted(r.fuel for r in out if r.plant_id_eia == 41) == [float(m) for m in range(1, 13)]
 
 
-def _simulated(seed: int, n: int = 10, periods: int = 20, freq: int = 24):
-    """Sine series of period 24 (random amplitude, offset, phase) with 100 values shifted by N(0, 1)."""
-    rng = np.random.default_rng(seed)
-    t = np.arange(periods * freq) * (2 * np.pi / freq)
-    amp, off, shift = rng.uniform(0, 1, n), rng.uniform(1, 2, n), rng.integers(-3, 3, n)
-    x = np.column_stack([o + np.roll(a * np.sin(t), s) for a, o, s in zip(amp, off, shift)])
-    idx = rng.choice(x.size, 100, replace=False)
-    x.flat[idx] = x.flat[idx] + rng.normal(scale=1, size=100)
-    return x, {(int(i) % n, int(i) // n) for i in idx}
-
-
-def test_screen_flags_are_mostly_planted():
-    for seed in range(10):
-        x, planted = _simulated(seed)
-        flagged = {(c, i) for c in range(x.shape[1]) for i, f in enumerate(ts.screen_series(x[:, c].copy()))
-                   if f is not None}
-        assert flagged and len(flagged & planted) / len(flagged) > 0.9
+def _load_with_faults(scale: float) -> tuple[np.ndarray, set[int]]:
+    """Made-up hourly load of 60 days, lower on weekends, with faults at known hours."""
+    hour = np.arange(60 * 24)
+    workday = 1 + 0.35 * np.exp(-((hour % 24 - 18) / 4.0) ** 2) + 0.15 * np.exp(-((hour % 24 - 8) / 3.0) ** 2)
+    load = scale * np.where(hour // 24 % 7 < 5, workday, 0.85 * workday) * (1 + 0.002 * np.cos(hour * 1.7))
+    faults = {200: 12.0, 431: 0.05, 700: 9.0, 955: 0.1, 1203: 15.0}
+    for at, factor in faults.items():
+        load[at] *= factor
+    load[820] = 0.0
+    load[1100] = -load[1100]
+    load[300:306] = load[300]
+    return load, {*faults, 820, 1100, *range(302, 306)}
+
+
+def test_screen_finds_planted_faults_and_little_else():
+    for scale in (50.0, 900.0, 20_000.0):
+        load, planted = _load_with_faults(scale)
+        flagged = {i for i, f in enumerate(ts.screen_series(load.copy())) if f is not None}
+        assert planted <= flagged and len(flagged - planted) <= 2 * len(planted)
 
 
 def test_screen_job_matches_kernel(spark):
-    x, _ = _simulated(3)
+    x = np.column_stack([_load_with_faults(scale)[0] for scale in (80.0, 700.0, 5000.0)])
     base = pd.Timestamp("2021-01-01")
     rows = [(c, base + pd.Timedelta(hours=i), float(x[i, c])) for c in range(x.shape[1]) for i in range(x.shape[0])]
     df = spark.createDataFrame(pd.DataFrame(rows, columns=["sid", "ts", "v"])).withColumn("sid", F.col("sid").cast("long"))
@@ -114,6 +116,23 @@ def test_imputation_quality_and_iterations(spark):
     assert out.where(F.col("imputed")).count() == df.where(F.col("v").isNull()).count()
 
 
+def test_imputation_couples_all_series(spark):
+    """A series with values on every third day follows the days of 80 others, whatever the partitioning."""
+    rng = np.random.default_rng(5)
+    days = 1 + 0.2 * rng.standard_normal(365).clip(-2, 2)
+    hour = np.arange(24 * 365)
+    rows = []
+    for s in range(81):
+        x = (100 + s) * (1 + 0.2 * np.sin(2 * np.pi * hour / 24)) * np.repeat(days, 24)
+        kept = hour // 24 % 3 == 0 if s == 80 else np.ones(len(x), bool)
+        rows.append(pd.DataFrame({"sid": s, "ts": pd.Timestamp("2021-01-01") + pd.to_timedelta(hour[kept], "h"), "v": x[kept]}))
+    df = spark.createDataFrame(pd.concat(rows))
+    results = [impute_hourly(df.repartition(n), "sid", "ts", "v").where("sid = 80").orderBy("ts").toPandas() for n in (2, 7)]
+    assert len(results[0]) == len(hour) and np.allclose(results[0]["v"], results[1]["v"], rtol=1e-6)
+    error = np.abs(results[0]["v"].to_numpy() / x - 1)
+    assert np.median(error[results[0]["imputed"]]) < 0.02
+
+
 def test_match_holdout_accuracy(spark, data_root):
     sf = os.path.join(data_root, "sf0.1")
     steam = read_table(spark, sf, "ferc_steam_plants")
