@@ -167,19 +167,19 @@ x AS (
                       AND cr.prime_mover_code = f.prime_mover_code),
 w AS (
   SELECT *,
-         count(*) OVER k AS n, count(rep_g) OVER k AS ng, sum(rep_g) OVER k AS sg,
+         count(*) OVER k AS n, count(rep_g) OVER k AS ng, sum(rep_g) OVER k AS sg, max(rep_g) OVER k AS mg,
          count(rep_f) OVER k AS nf, sum(rep_f) OVER k AS sf,
          sum(cap) OVER k AS cap_all,
          sum(CASE WHEN rep_g IS NULL THEN cap ELSE 0 END) OVER k AS cap_ug,
          sum(CASE WHEN rep_f IS NULL THEN cap ELSE 0 END) OVER k AS cap_uf
   FROM x WINDOW k AS (PARTITION BY plant_id_eia, report_date, prime_mover_code, energy_source_code))
 SELECT plant_id_eia, generator_id, report_date, prime_mover_code, energy_source_code,
-       CASE WHEN (ng = n OR sg > tot_g) AND sg != 0 THEN tot_g * coalesce(rep_g, 0) / sg
-            WHEN ng > 0 THEN CASE WHEN rep_g IS NOT NULL THEN rep_g
+       CASE WHEN (ng = n OR mg > tot_g) AND sg != 0 THEN tot_g * coalesce(rep_g, 0) / sg
+            WHEN ng > 0 AND ng < n THEN CASE WHEN rep_g IS NOT NULL THEN rep_g
                                   ELSE (tot_g - sg) * CASE WHEN cap_ug > 0 THEN cap / cap_ug ELSE 1.0 / (n - ng) END END
             ELSE tot_g * CASE WHEN cap_all > 0 THEN cap / cap_all ELSE 1.0 / n END END AS net_generation_mwh,
        CASE WHEN (nf = n OR sf > tot_f) AND sf != 0 THEN tot_f * coalesce(rep_f, 0) / sf
-            WHEN nf > 0 THEN CASE WHEN rep_f IS NOT NULL THEN rep_f
-                                  ELSE greatest(tot_f - sf, 0) * CASE WHEN cap_uf > 0 THEN cap / cap_uf ELSE 1.0 / (n - nf) END END
+            WHEN nf > 0 AND nf < n THEN CASE WHEN rep_f IS NOT NULL THEN rep_f
+                                  ELSE (tot_f - sf) * CASE WHEN cap_uf > 0 THEN cap / cap_uf ELSE 1.0 / (n - nf) END END
             ELSE tot_f * CASE WHEN cap_all > 0 THEN cap / cap_all ELSE 1.0 / n END END AS fuel_consumed_mmbtu
 FROM w
