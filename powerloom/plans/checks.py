@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from powerloom.functions.codes import GENERATOR_STATUS_CODES
@@ -58,12 +58,16 @@ GENERATOR_CAPACITY_BOUNDS = (0.0, 3000.0)
 
 
 def generator_constraint_violations(gens: DataFrame) -> DataFrame:
-    """One row per filed generator row and broken rule, rows numbered by position in the file.
+    """One row per filed generator row and broken rule, rows numbered by position in the table.
 
-    The position comes from the Parquet reader's row index metadata, so it
-    is the row's place in its file without any global sort.
+    The position in a file comes from the Parquet reader's row index. Each
+    file, in the order of their paths, starts where the one before it ends;
+    only one row count per file is ordered, never the rows.
     """
-    d = gens.select("*", F.col("_metadata.row_index").alias("row_index"), F.col("_metadata.file_path").alias("__f"))
+    d = gens.select("*", F.col("_metadata.row_index").alias("__i"), F.col("_metadata.file_path").alias("__f"))
+    files = d.groupBy("__f").agg(F.count(F.lit(1)).alias("__rows"))
+    before = F.sum("__rows").over(Window.orderBy("__f")) - F.col("__rows")
+    d = d.join(files.select("__f", before.alias("__start")), "__f").withColumn("row_index", F.col("__start") + F.col("__i"))
     key = ["plant_id_eia", "generator_id", "report_year"]
     counts = d.groupBy(*key).agg(F.count(F.lit(1)).alias("__n")).dropna(subset=key)
     d = d.join(counts, key, "left")
