@@ -21,6 +21,9 @@ from powerloom.operators.aggregate import keep_first
 from powerloom.session import cut_lineage
 
 
+ROWS_PER_WRITE_TASK = 2_000_000
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -44,6 +47,8 @@ def upsert(spark: SparkSession, updates: DataFrame, table_dir: str, key: Sequenc
         old = stored.join(F.broadcast(touched), partition_col, "left_semi").select(*incoming.columns)
         merged = keep_first(old.unionByName(incoming), key, order, payload)
     merged = cut_lineage(merged)
-    (merged.repartition(partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # A large partition is written by several tasks, each with its own file.
+    tasks = 1 + merged.count() // ROWS_PER_WRITE_TASK
+    (merged.repartition(partition_col, F.pmod(F.xxhash64(*key), F.lit(tasks))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(table_dir))
     return merged

@@ -43,7 +43,7 @@ def daily_plant_totals(unit_hours: DataFrame) -> DataFrame:
 
 
 def start_emissions_upsert(spark: SparkSession, source_dir: str, file_glob: str, table_dir: str,
-                           checkpoint_dir: str, daily_dir: str | None = None, max_files_per_trigger: int = 1,
+                           checkpoint_dir: str, daily_dir: str | None = None, max_files_per_trigger: int = 64,
                            available_now: bool = True):
     """Start the streaming upsert of emissions submissions from what `file_glob` matches in `source_dir`: Parquet files or folders of them."""
     source = os.path.join(source_dir, file_glob)
