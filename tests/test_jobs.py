@@ -8,24 +8,91 @@ from pyspark.sql import functions as F
 
 from powerloom.operators import timeseries as ts
 from powerloom.operators.impute import holdout, impute_hourly
-from powerloom.plans import allocation, generators, linkage
+from powerloom.plans import allocation, checks, generators, linkage, units
 from powerloom.plans.boiler_fuel import spread_annual_to_months
 from powerloom.sources.tables import read_table
 from powerloom.streaming.emissions import start_emissions_upsert
 
 
-def test_allocation_conserves_totals(spark, sf01):
-    gf, net, gen_fuel, gens = allocation.allocation_inputs(spark, sf01)
+def test_allocation_conserves_totals(spark, data_root):
+    gf, net, gen_fuel, gens = allocation.allocation_inputs(spark, os.path.join(data_root, "sf0.1"))
     alloc = allocation.allocate_generation_fuel(gf, net, gen_fuel, gens)
     key = allocation.ALLOC_KEY
     sums = alloc.groupBy(*key).agg(F.sum("net_generation_mwh").alias("a"), F.sum("fuel_consumed_mmbtu").alias("f"))
     j = sums.join(gf.select(*key, "net_generation_mwh", "fuel_consumed_mmbtu"), key).collect()
     assert j
     for r in j:
-        if r.net_generation_mwh is not None:
-            assert abs(r.a - r.net_generation_mwh) <= 1e-6 * max(1.0, abs(r.net_generation_mwh))
-        if r.fuel_consumed_mmbtu is not None and r.f is not None and r.fuel_consumed_mmbtu >= 0:
-            assert r.f >= -1e-9
+        for total, allocated in ((r.net_generation_mwh, r.a), (r.fuel_consumed_mmbtu, r.f)):
+            if total is not None:
+                assert abs(allocated - total) <= 1e-6 * max(1.0, abs(total)), r
+
+
+def test_allocation_rules(spark):
+    # Made-up reports of three generators of 100, 300 and 0 MW whose plant total is 100, and the expected shares
+    # of generation and of fuel.
+    cases = [
+        ([0.0, 0.0, 0.0], [25, 75, 0], [25, 75, 0]),  # all report zero: by capacity
+        ([150.0, 50.0, None], [75, 25, 0], [75, 25, 0]),  # one report exceeds the total
+        ([60.0, 60.0, None], [60, 60, -20], [50, 50, 0]),  # only their sum does; fuel has no negative rest
+        ([60.0, 60.0, 0.0], [50, 50, 0], [50, 50, 0]),  # all report
+        ([40.0, None, None], [40, 60, 0], [40, 60, 0]),  # some report
+        ([None, None, None], [25, 75, 0], [25, 75, 0]),  # none does
+    ]
+    date = "DATE'2020-01-01' AS report_date"
+    gf = spark.range(len(cases)).selectExpr("id AS plant_id_eia", date, "'ST' AS prime_mover_code", "'NG' AS energy_source_code",
+                                            "100D AS net_generation_mwh", "100D AS fuel_consumed_mmbtu")
+    gens = spark.createDataFrame([(plant, g, mw) for plant in range(len(cases)) for g, mw in (("A", 100.0), ("B", 300.0), ("C", 0.0))],
+                                 "plant_id_eia long, generator_id string, capacity_mw double") \
+        .selectExpr("*", "2020 AS report_year", "'ST' AS prime_mover_code", "'existing' AS operational_status",
+                    "CAST(NULL AS DATE) AS generator_retirement_date", "'NG' AS energy_source_code_1",
+                    *[f"CAST(NULL AS STRING) AS energy_source_code_{i}" for i in range(2, 7)])
+    reports = spark.createDataFrame([(plant, g, v) for plant, (values, _, _) in enumerate(cases) for g, v in zip("ABC", values)],
+                                    "plant_id_eia long, generator_id string, v double")
+    net = reports.selectExpr("plant_id_eia", "generator_id", date, "v AS net_generation_mwh")
+    fuel = reports.selectExpr("plant_id_eia", "generator_id", date, "'ST' AS prime_mover_code", "'NG' AS energy_source_code",
+                              "v AS fuel_consumed_mmbtu")
+    found = {(r.plant_id_eia, r.generator_id): (round(r.net_generation_mwh, 9), round(r.fuel_consumed_mmbtu, 9))
+             for r in allocation.allocate_generation_fuel(gf, net, fuel, gens).collect()}
+    assert found == {(plant, g): shares for plant, (_, mwh, mmbtu) in enumerate(cases) for g, shares in zip("ABC", zip(mwh, mmbtu))}
+
+
+def test_price_counts_fuels_without_a_price(spark):
+    # Made-up deliveries: plant 1 received priced gas and unpriced coal, plant 2 only gas.
+    deliveries = spark.createDataFrame([(1, "NG", 3.0), (1, "BIT", None), (2, "NG", 4.0), (2, "NG", None)],
+                                       "plant_id_eia long, energy_source_code string, fuel_cost_per_mmbtu double") \
+        .selectExpr("*", "DATE'2020-01-01' AS report_date", "10D AS fuel_received_units", "1D AS fuel_mmbtu_per_unit")
+    gens = spark.createDataFrame([(1, "A", "NG"), (1, "B", "BIT"), (2, "A", "BIT")],
+                                 "plant_id_eia long, generator_id string, energy_source_code_1 string") \
+        .selectExpr("*", "2020 AS report_year", "1D AS capacity_mw")
+    allocated = gens.selectExpr("plant_id_eia", "generator_id", "DATE'2020-01-01' AS report_date", "1D AS net_generation_mwh",
+                                "10D AS fuel_consumed_mmbtu")
+    found = {(r.plant_id_eia, r.generator_id): r.fuel_cost_per_mmbtu for r in allocation.marginal_cost(allocated, gens, deliveries).collect()}
+    assert found == {(1, "A"): 3.0, (1, "B"): None, (2, "A"): 4.0}
+
+
+def test_units_list_reported_generators_only(spark):
+    # Made-up equipment: generator G9 stands in the links but in no generator report.
+    links = spark.createDataFrame([(1, "B1", "G1", "U"), (1, "B2", "G9", "U")],
+                                  "plant_id_eia long, boiler_id string, generator_id string, unit_code string")
+    gens = spark.createDataFrame([(1, "G1", None)], "plant_id_eia long, generator_id string, unit_id_eia string")
+    found = units.boiler_generator_units(links, gens, links.select("plant_id_eia", "boiler_id")).collect()
+    assert {(r.node_type, r.node_id, r.unit_number) for r in found} == {("generator", "G1", 1), ("boiler", "B1", 1), ("boiler", "B2", 1)}
+
+
+def test_row_numbers_continue_across_files(spark, sf01, tmp_path):
+    whole = read_table(spark, sf01, "generator_reports").limit(90)
+    whole.withColumn("capacity_mw", F.lit(-1.0)).repartition(3).write.parquet(str(tmp_path / "t"))
+    broken = checks.generator_constraint_violations(spark.read.parquet(str(tmp_path / "t"))).where("rule = 'capacity_range'")
+    assert sorted(r.row_index for r in broken.collect()) == list(range(90))
+
+
+def test_renamed_plant_stays_a_candidate(spark):
+    # Made-up plants: the steam record and plant 7 share no name, but their build.
+    columns = "report_year int, plant_name string, plant_type_category string, capacity_mw double, construction_year int"
+    steam = spark.createDataFrame([("r1", 2020, "old mill", "steam", 500.0, 1970)], f"record_id string, {columns}")
+    parts = spark.createDataFrame([(7, 2020, "riverside", "steam", 505.0, 1970), (8, 2020, "riverside", "steam", 900.0, 1970),
+                                   (9, 2020, "old mill", "steam", 50.0, 1999)], f"plant_id_eia long, {columns}")
+    assert sorted(r.plant_id_eia for r in linkage.ferc_eia_pair_features(steam, parts).collect()) == [7, 9]
 
 
 def test_boiler_fuel_shares_add_to_one(spark):
