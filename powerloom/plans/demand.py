@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from powerloom.functions.codes import DEMAND_TZ_OFFSET_HOURS, lookup
+from powerloom.functions.numbers import safe_divide
 from powerloom.operators.aggregate import keep_first
 from powerloom.operators import timeseries as ts
+from powerloom.plans import utilities
 from powerloom.sources.tables import read_table
 
 KEY = "respondent_id"
@@ -253,27 +255,47 @@ def run_imputation_error_metrics(spark: SparkSession, base_dir: str) -> DataFram
     return imputation_error_metrics(run_hourly_demand(spark, base_dir))
 
 
-def state_hourly_demand(hourly: DataFrame, assignments: DataFrame, population: DataFrame,
+def demand_territory_summary(hourly: DataFrame, served: DataFrame, counties: DataFrame) -> DataFrame:
+    """Annual demand of each respondent beside the population and area of the counties it serves.
+
+    A county that several respondents serve counts in full for each.
+    """
+    key = [KEY, "report_year"]
+    demand = hourly.groupBy(*key).agg(F.sum(VAL).alias("demand_annual_mwh"))
+    territory = served.select(*key, "county_id").distinct().join(counties, "county_id").groupBy(*key).agg(
+        F.sum("population").alias("population"), F.sum("land_area_km2").alias("area_km2"))
+    return demand.join(territory, key).select(
+        *key, "demand_annual_mwh", "population", "area_km2", safe_divide("population", "area_km2").alias("population_density_km2"),
+        safe_divide("demand_annual_mwh", "population").alias("demand_annual_per_capita_mwh"),
+        safe_divide("demand_annual_mwh", "area_km2").alias("demand_density_mwh_km2"))
+
+
+def run_demand_territory_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return demand_territory_summary(run_hourly_demand(spark, base_dir), read_table(spark, base_dir, "respondent_counties"),
+                                    read_table(spark, base_dir, "counties"))
+
+
+def state_hourly_demand(hourly: DataFrame, served: DataFrame, counties: DataFrame,
                         state_totals: DataFrame | None = None, mean_overlaps: bool = False) -> DataFrame:
     """Respondent demand split to counties by population, summed per state and hour, scaled to state totals.
 
-    `assignments` lists (respondent_id, report_year, county_id_fips, state)
-    served by each respondent; `population` gives (county_id_fips,
-    report_year, population). With `mean_overlaps`, a county served by several
-    respondents takes the mean of their allocations instead of the sum. With
-    `state_totals` (state, report_year, demand_mwh), each state-year's hours
-    are scaled so that they add up to the reported annual total.
+    `served` lists (respondent_id, report_year, county_id); `counties` gives
+    (county_id, state, population). With `mean_overlaps`, a county served by
+    several respondents takes the mean of their allocations instead of the
+    sum. With `state_totals` (state, report_year, demand_mwh), each
+    state-year's hours are scaled so that they add up to the annual total.
+    The split is linear, so a respondent's county shares are summed per state
+    before they meet its hours.
     """
-    a = assignments.join(population, ["county_id_fips", "report_year"])
-    w = a.groupBy(KEY, "report_year").agg(F.sum("population").alias("__resp_pop"))
-    a = a.join(w, [KEY, "report_year"]).withColumn("__share", F.col("population") / F.col("__resp_pop"))
-    if mean_overlaps:
-        n = a.groupBy("county_id_fips", "report_year").agg(F.count_distinct(KEY).alias("__n_resp"))
-        a = a.join(n, ["county_id_fips", "report_year"]).withColumn("__share", F.col("__share") / F.col("__n_resp"))
+    key = [KEY, "report_year"]
+    a = served.select(*key, "county_id").distinct().join(counties, "county_id")
+    a = a.join(a.groupBy(*key).agg(F.sum("population").alias("__all")), key)
+    n = a.groupBy("county_id", "report_year").agg(F.count(F.lit(1) if mean_overlaps else F.lit(None)).alias("__n"))
+    a = a.join(n, ["county_id", "report_year"]).withColumn("__share", F.try_divide("population", "__all") / F.greatest("__n", F.lit(1)))
+    shares = a.groupBy(*key, "state").agg(F.sum("__share").alias("__share"))
     h = hourly.select(KEY, TS, VAL, F.year(TS).alias("report_year"))
-    county = h.join(a.select(KEY, "report_year", "state", "__share"), [KEY, "report_year"])
-    state = county.groupBy("state", TS).agg(F.sum(F.col(VAL) * F.col("__share")).alias(VAL))
-    state = state.withColumn("report_year", F.year(TS))
+    state = h.join(shares, key).groupBy("state", "report_year", TS).agg(F.sum(F.col(VAL) * F.col("__share")).alias(VAL)) \
+        .select("state", TS, VAL, "report_year")
     if state_totals is not None:
         sums = state.groupBy("state", "report_year").agg(F.sum(VAL).alias("__sum"))
         t = state_totals.select("state", "report_year", F.col(VAL).alias("__total"))
@@ -284,6 +306,18 @@ def state_hourly_demand(hourly: DataFrame, assignments: DataFrame, population: D
     return state
 
 
+def run_state_hourly_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly demand per state, scaled to the retail sales of the state's utilities.
+
+    Energy that one company sells and another delivers is filed by both, so
+    only bundled and delivered sales count.
+    """
+    totals = utilities.run_utility_sales(spark, base_dir).where(F.col("service_type").isin("bundled", "delivery")) \
+        .groupBy("state", "report_year").agg(F.sum("sales_mwh").alias(VAL))
+    return state_hourly_demand(run_hourly_demand(spark, base_dir), read_table(spark, base_dir, "respondent_counties"),
+                               read_table(spark, base_dir, "counties"), totals)
+
+
 def categorize_respondents(respondents: DataFrame, ba_ids: DataFrame, util_ids: DataFrame,
                            priority: str = "balancing_authority") -> DataFrame:
     """Label each respondent's code as a balancing authority or a utility, with a priority when both.

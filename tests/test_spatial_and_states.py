@@ -42,10 +42,9 @@ def test_state_demand_split_and_scaled(spark):
     ts = datetime.datetime(2021, 3, 1, 5)
     hourly = spark.createDataFrame([(1, ts, 100.0), (2, ts, 50.0)], "respondent_id long, utc_datetime timestamp, "
                                                                     "demand_mwh double")
-    assign = spark.createDataFrame([(1, 2021, "01001", "AL"), (1, 2021, "13001", "GA"), (2, 2021, "13001", "GA")],
-                                   "respondent_id long, report_year int, county_id_fips string, state string")
-    pop = spark.createDataFrame([("01001", 2021, 300.0), ("13001", 2021, 100.0)],
-                                "county_id_fips string, report_year int, population double")
+    assign = spark.createDataFrame([(1, 2021, 1), (1, 2021, 13), (1, 2021, 13), (2, 2021, 13), (2, 2021, None)],
+                                   "respondent_id long, report_year int, county_id long")
+    pop = spark.createDataFrame([(1, "AL", 300), (13, "GA", 100)], "county_id long, state string, population long")
     totals = spark.createDataFrame([("AL", 2021, 150.0)], "state string, report_year int, demand_mwh double")
     out = {r.state: r for r in state_hourly_demand(hourly, assign, pop, totals).collect()}
     assert out["AL"].demand_mwh == 75.0 and out["GA"].demand_mwh == 75.0
