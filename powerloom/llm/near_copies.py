@@ -191,8 +191,10 @@ def keep_one_of_each(docs: DataFrame, words: int = 3, distance: int = 3) -> Data
     """`docs` with one row of each group of near-copies: that of the smallest id, of its texts the one hashed lowest."""
     grouped = written(near_copies(docs, words, distance).select("doc_id", "text_key", "root"), "near-copies")
     row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
-    chosen = grouped.groupBy("root").agg(F.min(row).alias("chosen"))
-    dropped = grouped.join(chosen, "root").where(row != F.col("chosen")).select("doc_id", "text_key").distinct()
+    chosen = grouped.groupBy("root").agg(F.min(row).alias("chosen")).select(F.col("chosen.doc_id").alias("_id"), F.col("chosen.text_key").alias("_key"))
+    # Joined by document, as a group may hold a large part of all rows.
+    dropped = grouped.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left_anti") \
+        .select("doc_id", "text_key").distinct()
     left = without(docs, written(dropped, "near-copies-dropped"))
     repeats = grouped.groupBy("doc_id", "text_key").count().where("count > 1")
     return left if repeats.isEmpty() else left.dropDuplicates(["doc_id", "text"])
