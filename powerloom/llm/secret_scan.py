@@ -83,14 +83,14 @@ def scan_versions(versions: DataFrame, ledger_dir: str, rules: tuple[Rule, ...]
     # A repeated row holds its content twice.
     scanned = held.select("blob", F.lit(version).alias("rules"), spans.alias("spans")).dropDuplicates(["blob"])
     scanned.write.mode("append").parquet(ledger_dir)
-    # Two scans at the same time may add the same content.
-    found = spark.read.schema(LEDGER).parquet(ledger_dir).where(F.col("rules") == version).dropDuplicates(["blob"])
-    return paths.join(found.drop("rules"), "blob")
+    # Two scans at the same time may add the same content. Written, so that Spark can split the join where one content has very many paths.
+    found = spark.read.schema(LEDGER).parquet(ledger_dir).where(F.col("rules") == version).dropDuplicates(["blob"]).drop("rules")
+    return paths.join(written(found, "secret-findings"), "blob")
 
 
 def redact(docs: DataFrame, found: DataFrame, mark: str = "[secret]") -> DataFrame:
     """`docs` with every found span of `text` replaced by `mark`; `n_chars`, where present, follows. Nothing else changes."""
-    hits = found.where(F.size("spans") > 0).select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans")).dropDuplicates(["_blob"])
+    hits = written(found.where(F.size("spans") > 0).select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans")).dropDuplicates(["_blob"]), "secret-hits")
 
     def step(done: Column, span: Column) -> Column:
         kept = F.substr(F.col("text"), done["at"] + 1, span["start"] - done["at"])
