@@ -1,8 +1,8 @@
 """Quality rules for documents by how far their text strays from its language.
 
 Each document gets two histograms: shares of character classes, and shares of
-the language's most common words among themselves. Both are compared with the
-same histograms summed over all documents of the language by the
+the most common words and of all other words together. Both are compared with
+the same histograms summed over all documents of the language by the
 Jensen-Shannon distance (0 for equal shares, 1 for nothing in common). Short
 texts have ragged histograms, so each distance counts from a least length on.
 Plain counts of words, symbols and repetition go along and decide the coarsest
@@ -56,9 +56,11 @@ def repeated_words(words: Column) -> Column:
 
 
 def word_counts(words: Column) -> Column:
-    """The common words among `words` with their numbers."""
-    return bind(F.filter(words, lambda w: w.isin(WORD_LIST)), lambda common: F.transform(
-        F.array_distinct(common), lambda w: F.struct(w.alias("item"), (F.size(common) - F.size(F.array_remove(common, w))).alias("n"))))
+    """The common words among `words` with their numbers, and the number of all others under the empty word."""
+    return bind(F.filter(words, lambda w: w.isin(WORD_LIST)), lambda common: F.concat(
+        F.transform(F.array_distinct(common),
+                    lambda w: F.struct(w.alias("item"), (F.size(common) - F.size(F.array_remove(common, w))).alias("n"))),
+        F.array(F.struct(F.lit("").alias("item"), (F.size(words) - F.size(common)).alias("n")))))
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -101,14 +103,16 @@ def distance(histogram: Column | str, shares: Column | str) -> Column:
     return F.sqrt(F.greatest(divergence, F.lit(0.0)) / 2)
 
 
-def judge_quality(docs: DataFrame, least_chars: int = 200, least_common_words: int = 30,
-                  most_class_distance: float = 0.25, most_word_distance: float = 0.8) -> DataFrame:
+def judge_quality(docs: DataFrame, least_chars: int = 200, least_words: int = 100,
+                  most_class_distance: float = 0.25, most_word_distance: float = 0.27) -> DataFrame:
     """Counts, distances and verdict (`kept`) of each row of `docs` (`doc_id`, `text`, `lang`).
 
     `base_failed`: fewer than 50 words, or more than half of them inside
     repeated 3-word windows. Other rows are kept unless a histogram with at
-    least `least_chars` characters or `least_common_words` common words lies
-    too far from its language. Null texts have no words and fail. Unknown or
+    least `least_chars` characters or `least_words` words lies too far from
+    its language. Ordinary prose of 100 words or more stays within a word
+    distance of about 0.27 in each language; without any common word it is
+    about 0.33. Null texts have no words and fail. Unknown or
     null languages share one reference. Repeated rows are judged each; other
     columns are ignored.
     """
@@ -117,11 +121,10 @@ def judge_quality(docs: DataFrame, least_chars: int = 200, least_common_words: i
     classes, words = [F.broadcast(reference(measured, histogram)) for histogram in ("classes", "words")]
     judged = measured.join(classes, "lang", "left").join(words, "lang", "left").select(
         "*", distance("classes", "classes_shares").alias("class_distance"),
-        F.when(F.col("words_shares").isNotNull(), distance("words", "words_shares")).alias("word_distance"),
-        F.aggregate("words", F.lit(0), lambda a, x: a + x["n"]).alias("common"))
+        F.when(F.col("words_shares").isNotNull(), distance("words", "words_shares")).alias("word_distance"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     far = (F.col("word_chars") >= least_chars) & (F.col("class_distance") > most_class_distance) | \
-        (F.col("common") >= least_common_words) & (F.col("word_distance") > most_word_distance)
+        (F.col("n_words") >= least_words) & (F.col("word_distance") > most_word_distance)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *[F.col(c).cast("long") for c in counts], failed.alias("base_failed"),
                          (~failed & ~F.coalesce(far, F.lit(False))).alias("kept"), "class_distance", "word_distance")

@@ -108,6 +108,21 @@ def test_quality_counts_by_brute_force(docs, no_docs, rows):
     assert quality_rules.judge_quality(no_docs).count() == 0
 
 
+def test_long_texts_without_function_words_fall(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text", "lang")
+    good = {r.doc_id for r in spark.read.parquet(f"{sf01}/labels.parquet").where("quality = 1").collect()}
+    prose = {lang: [] for lang in quality_rules.COMMON_WORDS}
+    for r in docs.orderBy("doc_id").collect():
+        if r.doc_id in good:
+            prose[r.lang] += r.text.split()
+    # Made-up word lists: the prose of each language without its function words.
+    lists = [(-1 - i, " ".join([w for w in words if w not in quality_rules.WORD_LIST][:400]), lang) for i, (lang, words) in enumerate(prose.items())]
+    got = {r.doc_id: r for r in quality_rules.judge_quality(docs.union(spark.createDataFrame(lists, docs.schema))).collect()}
+    assert not any(got[i].kept or got[i].base_failed for i, _, _ in lists)
+    ordinary = [got[i].kept for i in good if not got[i].base_failed]
+    assert sum(ordinary) > 0.98 * len(ordinary)
+
+
 def test_quality_votes_on_held_out_documents(spark, sf01, docs):
     labels = spark.read.parquet(f"{sf01}/labels.parquet")
     scores = quality_neighbours.score_quality(spark.read.parquet(f"{sf01}/documents.parquet"), labels.where(~quality_neighbours.held_out("doc_id")))
