@@ -161,7 +161,9 @@ def split_series_ids(series: DataFrame, id_col: str = "series_id") -> DataFrame:
 def decode_dbf(content: bytes, encoding: str = "latin-1") -> pd.DataFrame:
     """Decode a dBase table: all fields as stripped text; deleted records skipped.
 
-    Numeric fields tolerate padding and a lone '.', which become empty.
+    Numeric fields tolerate padding and a lone '.', which become empty. Text
+    fields over 255 characters keep the high byte of their length in the
+    decimals byte, which has no other use there.
     """
     n_records, header_len, record_len = struct.unpack("<IHH", content[4:12])
     fields = []
@@ -169,7 +171,7 @@ def decode_dbf(content: bytes, encoding: str = "latin-1") -> pd.DataFrame:
     while content[pos] != 0x0D:
         name = content[pos:pos + 11].split(b"\x00")[0].decode("ascii")
         ftype = chr(content[pos + 11])
-        length = content[pos + 16]
+        length = content[pos + 16] + (content[pos + 17] << 8 if ftype == "C" else 0)
         fields.append((name, ftype, length))
         pos += 32
     rows = []
