@@ -4,12 +4,13 @@ A record is one tokenized document:
 
     length     8 bytes   of the payload
     check      4 bytes   masked CRC-32 of the length bytes
-    payload              document id (8 bytes), bytes per token id (1), token ids
+    payload              whether the document has an id (1 byte), document id (8),
+                         bytes per token id (1), token ids
     check      4 bytes   masked CRC-32 of the payload
     newline    1 byte    written by Spark's text writer after every row
 
 All numbers are little-endian. Records lie in ascending order of document id,
-within a file and from file to file. Spark's own writer puts the files down,
+missing ids first, within a file and from file to file. Spark's own writer puts the files down,
 so they land on any file system that Spark can write, and a task that is run
 again replaces its file. The index has the file, offset and length of each
 record for reads in any order.
@@ -32,8 +33,8 @@ from powerloom.llm.storage import slices
 from powerloom.session import scratch_path
 from powerloom.sources.tables import read_table
 
-# Length and its check, payload check, document id and bytes per token id.
-HEAD, CHECK, ID = "<QI", "<I", "<qB"
+# Length and its check, payload check, start of the payload.
+HEAD, CHECK, ID = "<QI", "<I", "<?qB"
 INDEX_TYPE = "part int, offset long, length long, doc_id long, in_part long, n_tokens long, ids_crc32 long"
 FILE_NUMBER = r"part-(\d+)"
 
@@ -44,13 +45,13 @@ def masked_check(data: bytes) -> int:
     return (((crc >> 15) | (crc << 17)) + 0xA282EAD8) & 0xFFFFFFFF
 
 
-def frame(doc_id: int, ids: bytes, width: int) -> bytes:
-    payload = struct.pack(ID, doc_id, width) + ids
+def frame(doc_id: int | None, ids: bytes, width: int) -> bytes:
+    payload = struct.pack(ID, doc_id is not None, doc_id or 0, width) + ids
     length = struct.pack("<Q", len(payload))
     return b"".join((length, struct.pack(CHECK, masked_check(length)), payload, struct.pack(CHECK, masked_check(payload))))
 
 
-def parse(data: bytes | memoryview, offset: int) -> tuple[int, np.ndarray, int]:
+def parse(data: bytes | memoryview, offset: int) -> tuple[int | None, np.ndarray, int]:
     """Document id, token ids and end of the record at `offset`; fails on damaged records."""
     length, check = struct.unpack_from(HEAD, data, offset)
     begin = offset + struct.calcsize(HEAD)
@@ -58,17 +59,17 @@ def parse(data: bytes | memoryview, offset: int) -> tuple[int, np.ndarray, int]:
     if check != masked_check(data[offset:offset + 8]) or \
             struct.unpack_from(CHECK, data, begin + length)[0] != masked_check(payload):
         raise ValueError(f"damaged record at offset {offset}")
-    doc_id, width = struct.unpack_from(ID, payload)
-    return doc_id, np.frombuffer(payload, f"<u{width}", offset=struct.calcsize(ID)), begin + length + struct.calcsize(CHECK) + 1
+    known, doc_id, width = struct.unpack_from(ID, payload)
+    return doc_id if known else None, np.frombuffer(payload, f"<u{width}", offset=struct.calcsize(ID)), begin + length + struct.calcsize(CHECK) + 1
 
 
 def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 0) -> None:
     """Tokenize the texts of `docs`, append `end_id` to each and write the record files to `folder`.
 
     Null texts count as empty, so their record holds `end_id` alone. Rows
-    without a document id cannot be addressed and fail the job. Repeated ids
-    lie next to each other, ordered by text. Ids take two bytes each where the
-    vocabulary allows it.
+    without a document id come first. They and repeated ids lie next to each
+    other, ordered by text. Ids take two bytes each where the vocabulary allows
+    it.
     """
     width = 2 if max(byte_pieces(tokenizer_path, "count").tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
     kind, end = f"<u{width}", end_id.to_bytes(width, "little")
@@ -80,8 +81,9 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
                        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
 
+    # The start of the text spreads rows without an id, however many there are.
     (docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+     .repartitionByRange("doc_id", F.when(F.col("doc_id").isNull(), F.substring("text", 1, 64))).sortWithinPartitions("doc_id", "text")
      .mapInArrow(encode, "record binary")
      .select(F.col("record").cast("string")).write.text(folder))
 

@@ -34,15 +34,15 @@ def test_counts_are_those_of_the_library(docs, no_docs, rows, byte_path):
 def test_records_come_back_whole_and_in_order(spark, docs, rows, byte_path):
     _, ids = expected(byte_path, rows)
     root = scratch_path(spark, "records-test")
-    token_records.write_records(docs.where("doc_id IS NOT NULL"), f"{root}/records", byte_path)
+    token_records.write_records(docs, f"{root}/records", byte_path)
     index = token_records.write_index(spark, f"{root}/records", f"{root}/index").orderBy("start").collect()
-    assert [r.doc_id for r in index] == sorted(i for i, _ in ids if i is not None)
+    assert [r.doc_id for r in index] == sorted((i for i, _ in ids), key=lambda i: (i is not None, i))
     assert [r.start for r in index] == np.cumsum([0, *[r.n_tokens for r in index]])[:-1].tolist()
     want = {i: np.array([*x, 0], "<u4").tobytes() for i, x in ids}
     assert all(r.ids_crc32 == zlib.crc32(want[r.doc_id]) for r in index)
-    some = spark.read.parquet(f"{root}/index").where("doc_id % 2 = 1").withColumnRenamed("in_part", "start")
+    some = spark.read.parquet(f"{root}/index").where("doc_id IS NULL OR doc_id % 2 = 1").withColumnRenamed("in_part", "start")
     got = token_records.read_records(spark, f"{root}/records", some).collect()
-    assert {r.doc_id: bytes(r.ids) for r in got} == {i: x for i, x in want.items() if i is not None and i % 2}
+    assert {r.doc_id: bytes(r.ids) for r in got} == {i: x for i, x in want.items() if i is None or i % 2}
 
 
 def test_damaged_records_are_found():
