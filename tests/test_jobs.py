@@ -140,8 +140,12 @@ def _load_with_faults(scale: float) -> tuple[np.ndarray, set[int]]:
 def test_screen_finds_planted_faults_and_little_else():
     for scale in (50.0, 900.0, 20_000.0):
         load, planted = _load_with_faults(scale)
-        flagged = {i for i, f in enumerate(ts.screen_series(load.copy())) if f is not None}
-        assert planted <= flagged and len(flagged - planted) <= 2 * len(planted)
+        flags = {i: f for i, f in enumerate(ts.screen_series(load.copy())) if f is not None}
+        # The hours beside a global outlier are flagged by rule, whatever their values.
+        beside = {i for i, f in flags.items() if f == "global_outlier_neighbor"}
+        flagged = set(flags) - beside
+        assert planted <= set(flags) and len(flagged & planted) / len(flagged) > 0.9
+        assert all({i - 1, i + 1} & planted for i in beside)
 
 
 def test_screen_job_matches_kernel(spark):
