@@ -2,7 +2,8 @@
 
 Documents with equal texts are linked. Every document starts in a shard drawn
 from its hash. In each round, linked documents ask to move to the shards where
-most of their neighbours are. A neighbourhood is described by its members per
+most of their neighbours are, or, if those are full, to one with room for all
+of them. A neighbourhood is described by its members per
 shard, counted before any join, so a text with very many copies costs no more
 than others. Quotas per shard grant only as many moves as keep the shards
 even. A last step moves documents, unlinked ones first, until the counts of
@@ -57,11 +58,17 @@ def propagate(linked: DataFrame, capacity: int, n_shards: int, rounds: int) -> D
     """Let the rows of each `link` gather in few shards, none of which takes more than `capacity` linked rows."""
     for turn in range(rounds):
         sizes = shard_sizes(linked, n_shards)
+        free = [capacity - n for n in sizes]
+        roomy = [s for s in range(n_shards) if free[s] > 0] or [-1]
         places = linked.groupBy("link", "shard").agg(F.count("*").alias("n"))
-        # The fullest shards of a text, as many as its copies need.
-        fullest = F.reverse(F.array_sort(F.collect_list(F.struct("n", F.xxhash64("link", "shard").alias("tie"), "shard"))))
-        homes = places.groupBy("link").agg(F.sum("n").alias("copies"), fullest.alias("at")) \
-            .select("link", F.slice("at.shard", F.lit(1), F.ceil(F.col("copies") / capacity).cast("int")).alias("homes"))
+        texts = places.groupBy("link").agg(F.sum("n").alias("copies"), F.collect_list(
+            F.struct("n", F.xxhash64("link", "shard").alias("tie"), "shard")).alias("at"))
+        # Shards with room for the other copies come first, then the fullest of the text; as many as its copies need.
+        ranked = texts.withColumn("at", F.reverse(F.array_sort(F.transform("at", lambda x: F.struct(
+            (F.col("copies") - x["n"] <= lookup(free, x["shard"])).alias("fits"), x["n"].alias("n"), x["tie"].alias("tie"), x["shard"].alias("shard")))))) \
+            .withColumn("other", lookup(roomy, F.floor(fraction("link", F.lit(turn)) * len(roomy)).cast("int")))
+        homes = ranked.select("link", F.when(~F.get("at", F.lit(0))["fits"] & (F.col("copies") <= lookup(free, F.col("other"))), F.array("other"))
+                              .otherwise(F.slice("at.shard", F.lit(1), F.ceil(F.col("copies") / capacity).cast("int"))).alias("homes"))
         home = F.get("homes", F.floor(fraction("key", F.lit(-1)) * F.size("homes")).cast("int"))
         asked = written(linked.join(homes, "link").withColumn(
             "to", F.when(F.array_contains("homes", F.col("shard")), F.col("shard")).otherwise(home)).drop("homes"), "shard-requests")

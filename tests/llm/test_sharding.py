@@ -12,3 +12,11 @@ def test_shards_are_even_gapless_and_keep_copies_together(spark, docs, no_docs):
     odd = assign_shards(docs, 4)
     assert odd.count() == docs.count() and odd.where("size < 16").count() == 0
     assert assign_shards(no_docs, 4).count() == 0
+
+
+def test_small_groups_stay_whole_beside_a_hot_text(spark):
+    rows = [(i, f"text {i % 1500}") for i in range(4500)] + [(5000 + i, "hot") for i in range(4000)] + [(10000 + i, f"alone {i}") for i in range(3500)]
+    got = assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), 10).toPandas()
+    assert got["shard"].value_counts().agg(lambda n: n.max() - n.min()) <= 1
+    split = got[got["doc_id"] < 5000].groupby("text_crc32")["shard"].nunique() > 1
+    assert split.mean() < 0.01
