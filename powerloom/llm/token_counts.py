@@ -1,13 +1,9 @@
-"""Token counts of documents from a compiled finite-state transducer.
-
-The transducer reads a text piece by piece (see `piece_tokens`). It has two
-states: at the start of a text, where a piece stands alone, and inside it,
-where a piece carries the space before it. Each transition is annotated with
-the number of tokens that it emits; it is compiled from the tokenizer when its
-piece first occurs. A chunk of text between safe cuts acts as a map from entry
-state to exit state and count. Every chunk leaves the transducer inside the
-text, so the maps compose by adding counts: the chunks of all texts of a batch
-are counted independently and composed in one prefix scan.
+"""Token counts of documents from remembered counts of their pieces.
+
+A text is read piece by piece (see `piece_tokens`). A piece at the start of a
+text stands alone; inside it, a piece carries the space before it. The
+tokenizer counts a piece when it first occurs. Long texts are cut into chunks
+at safe places, so the count of a text is the sum over its chunks.
 """
 
 from __future__ import annotations
@@ -39,7 +35,7 @@ def chunks(text: str) -> list[str]:
 
 
 def count_batch(texts: list[str], tokenizer_path: str) -> np.ndarray:
-    """Tokens of each text: chunk counts of the whole batch, composed by a prefix scan."""
+    """Tokens of each text: sums of its chunk counts."""
     pieces = byte_pieces(tokenizer_path, "count")
     counts, ends = [0], []
     for text in texts:
