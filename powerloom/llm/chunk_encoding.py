@@ -72,7 +72,8 @@ class WordEncoder:
         plain = self.tokenizer.normalizer.normalize_str(word)
         if plain.isalpha():  # one pre-token
             return np.array([t.id for t in self.tokenizer.model.tokenize(self.alphabet(plain))], "<i4").tobytes()
-        if word[-1] in self.marks and word[:-1].isalpha():
+        # The normalizer may turn a letter into a letter and a mark, which then shares a pre-token with the comma.
+        if word[-1] in self.marks and self.tokenizer.normalizer.normalize_str(word[:-1]).isalpha():
             return self.table[word[:-1]] + self.marks[word[-1]]
         return self.encode_whole(word)
 

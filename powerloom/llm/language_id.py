@@ -120,11 +120,13 @@ def identify_languages(records: DataFrame, languages: tuple[str, ...] = LANGUAGE
     declared = F.get(F.array(*map(numbers, stated)), F.array_position(F.array(*map(F.lit, codes)), code).cast("int") - 1)
 
     votes = F.array(*[F.sum(F.when(F.col("by_text") == i, 1.0).otherwise(0.0)) for i in range(size)])
-    hosts = seen.groupBy("suffix", "host").agg(votes.alias("host_votes"))
+    hosts = written(seen.groupBy("suffix", "host").agg(votes.alias("host_votes")), "host-votes")
     suffix_votes = F.array(*[F.sum(F.get("host_votes", F.lit(i))) for i in range(size)])
     suffixes = hosts.groupBy("suffix").agg(smoothed(suffix_votes, numbers(overall / overall.sum())).alias("suffix_prior"))
     own = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.when(F.col("by_text") == i, 1.0).otherwise(0.0))
-    placed = seen.join(hosts.join(suffixes, "suffix"), ["suffix", "host"]) \
+    # Written, so that Spark can split the join where one host has very many records.
+    priors = written(hosts.join(suffixes, "suffix"), "host-priors")
+    placed = seen.join(priors, ["suffix", "host"]) \
         .withColumn("others", F.zip_with("host_votes", own, lambda n, o: n - o)) \
         .withColumn("prior", F.when(F.col("host") == "", F.col("suffix_prior")).otherwise(smoothed(F.col("others"), F.col("suffix_prior"))))
 

@@ -29,7 +29,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from powerloom.llm.storage import slices, text_key, without, written
+from powerloom.llm.storage import slices, slot_test, text_key, without, written
 from powerloom.operators.graph import union_find
 from powerloom.sources.tables import read_table
 
@@ -196,8 +196,9 @@ def keep_one_of_each(docs: DataFrame, words: int = 3, distance: int = 3) -> Data
     dropped = grouped.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")), "left_anti") \
         .select("doc_id", "text_key").distinct()
     left = without(docs, written(dropped, "near-copies-dropped"))
-    repeats = grouped.groupBy("doc_id", "text_key").count().where("count > 1")
-    return left if repeats.isEmpty() else left.dropDuplicates(["doc_id", "text"])
+    repeats = written(grouped.groupBy("doc_id", "text_key").count().where("count > 1").select(F.xxhash64("doc_id", "text_key").alias("key")), "repeated-rows")
+    may_repeat = slot_test(repeats)(F.xxhash64(F.col("doc_id"), text_key()))
+    return left.where(~may_repeat).union(left.where(may_repeat).dropDuplicates(["doc_id", "text"]))
 
 
 def run_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from powerloom.llm.storage import written
+from powerloom.llm.storage import slot_test, written
 from powerloom.session import scratch_path
 from powerloom.sources.store import read_if_exists
 from powerloom.sources.tables import read_table
@@ -89,23 +89,29 @@ def scan_versions(versions: DataFrame, ledger_dir: str, rules: tuple[Rule, ...]
 
 
 def redact(docs: DataFrame, found: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """`docs` with every found span of `text` replaced by `mark`; `n_chars`, where present, follows. Nothing else changes."""
-    hits = written(found.where(F.size("spans") > 0).select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans")).dropDuplicates(["_blob"]), "secret-hits")
+    """`docs` with every found span of `text` replaced by `mark`; `n_chars`, where present, follows. Nothing else changes.
+
+    Only texts that may hold a secret are moved to join their findings.
+    """
+    hits = written(found.where(F.size("spans") > 0).select("blob", "spans").dropDuplicates(["blob"]), "secret-hits")
+    may_hold = slot_test(hits.select(F.xxhash64("blob").alias("key")))(F.xxhash64(F.sha2("text", 256)))
+    text = F.col("row.text")
 
     def step(done: Column, span: Column) -> Column:
-        kept = F.substr(F.col("text"), done["at"] + 1, span["start"] - done["at"])
+        kept = F.substr(text, done["at"] + 1, span["start"] - done["at"])
         new = span["start"] >= done["at"]
         return F.struct(F.greatest(span["end"], done["at"]).alias("at"),
                         F.when(new, F.concat(done["text"], kept, F.lit(mark))).otherwise(done["text"]).alias("text"))
 
-    clean = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
-                        lambda done: F.concat(done["text"], F.substr(F.col("text"), done["at"] + 1)))
-    joined = docs.join(hits, F.sha2("text", 256) == F.col("_blob"), "left")
-    out = joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean))
+    clean = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
+                        lambda done: F.concat(done["text"], F.substr(text, done["at"] + 1)))
+    hit = F.col("spans").isNotNull()
+    joined = docs.where(may_hold).select(F.struct("*").alias("row")).join(hits, F.sha2(text, 256) == F.col("blob"), "left") \
+        .withColumn("row", F.when(hit, F.col("row").withField("text", clean)).otherwise(F.col("row")))
     if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        out = out.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(length))
-    return out.select(*docs.columns)
+        length = F.length(text).cast(docs.schema["n_chars"].dataType)
+        joined = joined.withColumn("row", F.when(hit, F.col("row").withField("n_chars", length)).otherwise(F.col("row")))
+    return docs.where(~may_hold).union(joined.select("row.*"))
 
 
 def run_secret_scan(spark: SparkSession, base_dir: str) -> DataFrame:

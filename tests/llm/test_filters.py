@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from powerloom.llm import decontamination, language_id, near_copies, quality_neighbours, quality_rules, secret_scan
+from powerloom.llm import decontamination, language_id, near_copies, quality_neighbours, quality_rules, secret_scan, storage
 from powerloom.operators.graph import union_find
 from powerloom.session import scratch_path
 
@@ -60,6 +60,16 @@ def test_near_copies_keep_one_of_each(docs, no_docs):
     assert near_copies.keep_one_of_each(no_docs).count() == 0
 
 
+def test_listed_rows_go_and_colliding_ones_stay(spark, docs, rows, monkeypatch):
+    for slots in (1 << 25, 64):  # with 64 slots, most rows pass the first test by chance
+        monkeypatch.setattr(storage, "SLOTS", slots)
+        many = spark.createDataFrame([(i, f"text {i % 50}", None) for i in range(300)] + [(None, None, 1)], "doc_id long, text string, _id int")
+        gone = many.where("doc_id % 3 = 0 OR doc_id IS NULL").select("doc_id", storage.text_key().alias("text_key"))
+        left = storage.without(many, gone)
+        assert left.columns == many.columns and sorted(r.doc_id for r in left.collect()) == [i for i in range(300) if i % 3]
+        assert Counter(storage.without(docs, gone.limit(0)).collect()) == Counter(docs.collect())
+
+
 def test_benchmark_items_are_found_in_long_texts(spark, docs, no_docs):
     # A made-up test item.
     item = "Which river runs past the old stone mill near the northern gate? The narrow Avel, which freezes every second winter."

@@ -71,3 +71,9 @@ def test_joins_are_repaired_wherever_a_text_is_cut(tokenizer_dir):
             for c in chunks:
                 c["ids"] = None if c["ids"] is None else encoder.encode(c["ids"])
             assert chunk_encoding.join_chunks(encoder, chunks) == encoder.encode_whole(text), (a, b)
+
+
+def test_letters_that_the_normalizer_splits(tokenizer_dir):
+    encoder = chunk_encoding.word_encoder(os.path.join(tokenizer_dir, "word_bpe_49k.json"))
+    for text in ("BİLGİ, bilgi.", "ह\u095e, x", "İ, İ. İ", "a, é. ß,"):
+        assert encoder.encode(text) == encoder.encode_whole(text)
