@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import reduce
 from itertools import repeat
 from typing import NamedTuple
 
@@ -27,10 +26,12 @@ from powerloom.llm.storage import text_key, without, written
 from powerloom.sources.tables import read_table
 
 K1, B = 1.2, 0.75
-# Items of a block, and of an index. Larger benchmarks take several indexes, each with a pass over the documents.
-BLOCK, INDEX_ITEMS = 8, 2048
-# Bytes of benchmark text that the driver reads.
-MOST_BYTES = 64 << 20
+# Items of a block.
+BLOCK = 8
+# Bytes of benchmark text in an index. Larger benchmarks take several indexes, each with a pass over the documents.
+INDEX_BYTES = 4 << 20
+# Passages scored together.
+PASSAGES = 256
 SHINGLE = 5
 # Documents whose passages are scored together.
 DOCS = 64
@@ -48,28 +49,44 @@ def parts(text: str) -> tuple[list[bytes], list[bytes]]:
     return plain_words(question), plain_words(answer)
 
 
+class Postings(NamedTuple):
+    """Entries of all terms in one row, those of term `t` from `starts[t]` to `starts[t + 1]`."""
+    starts: np.ndarray
+    places: np.ndarray        # items, or blocks of items
+    shares: np.ndarray        # of the item's total score; the largest one in a block
+
+    def of(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each entry of the given terms, and which of them it belongs to."""
+        counts = self.starts[terms + 1] - self.starts[terms]
+        owner = np.repeat(np.arange(len(terms)), counts)
+        return np.arange(len(owner)) + np.repeat(self.starts[terms] - np.cumsum(counts) + counts, counts), owner
+
+
 class Index(NamedTuple):
-    items: list[tuple]        # id, question words, answer words
+    items: list[tuple]        # ids, question words, answer words
     terms: dict[bytes, int]
-    shares: np.ndarray        # term x item: part of the item's total score
-    bounds: np.ndarray        # term x block: largest share in the block
+    scores: Postings
+    bounds: Postings
     passage: int              # words of the longest item
 
 
 def build_index(items: list[tuple]) -> Index:
-    """Index of items (`id`, question words, answer words) that have words."""
+    """Index of items (`ids`, question words, answer words) that have words."""
     items = sorted(items, key=lambda item: len(item[1]) + len(item[2]))
     counts = [Counter(question + answer) for _, question, answer in items]
     terms = {term: i for i, term in enumerate(dict.fromkeys(t for c in counts for t in c))}
-    held = Counter(t for c in counts for t in c)
-    lengths = np.array([c.total() for c in counts], float)
-    shares = np.zeros((len(terms), -(-len(items) // BLOCK) * BLOCK), np.float32)
-    for i, c in enumerate(counts):
-        rows, tf = [terms[t] for t in c], np.array(list(c.values()), float)
-        n = np.array([held[t] for t in c], float)
-        score = np.log1p((len(items) - n + 0.5) / (n + 0.5)) * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[i] / lengths.mean()))
-        shares[rows, i] = score / score.sum()
-    return Index(items, terms, shares, shares.reshape(len(terms), -1, BLOCK).max(axis=2), int(lengths.max()))
+    lengths = np.array([c.total() for c in counts])
+    item = np.repeat(np.arange(len(items)), [len(c) for c in counts])
+    term, tf = (np.fromiter(x, np.int64, len(item)) for x in ((terms[t] for c in counts for t in c), (n for c in counts for n in c.values())))
+    n = np.bincount(term)[term]
+    score = np.log1p((len(items) - n + 0.5) / (n + 0.5)) * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[item] / lengths.mean()))
+    share = score / np.bincount(item, score)[item]
+    order = np.argsort(term, kind="stable")
+    term, item, share = term[order], item[order], share[order]
+    first = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(item // BLOCK, prepend=-1))
+    ends = np.arange(len(terms) + 1)
+    return Index(items, terms, Postings(np.searchsorted(term, ends), item, share),
+                 Postings(np.searchsorted(term[first], ends), item[first] // BLOCK, np.maximum.reduceat(share, first)), int(lengths.max()))
 
 
 def retrieve(index: Index, documents: list[list[bytes]], threshold: float) -> dict[tuple[int, int], float]:
@@ -87,23 +104,33 @@ def retrieve(index: Index, documents: list[list[bytes]], threshold: float) -> di
     # A word is in the passage that begins with its step and in the one before, of the same document.
     earlier = ~np.isin(step, first)
     pairs = np.unique(np.concatenate([step, step[earlier] - 1]) * len(index.terms) + np.concatenate([term, term[earlier]]))
-    if not len(pairs):
-        return {}
     passage, term = np.divmod(pairs, len(index.terms))
-    starts = np.flatnonzero(np.diff(passage, prepend=-1))
-    passages, ends = passage[starts], np.append(starts[1:], len(passage))
-    hopeful = np.add.reduceat(index.bounds[term], starts, axis=0) >= threshold
     found: dict[tuple[int, int], float] = {}
-    for p in np.flatnonzero(hopeful.any(axis=1)):
-        columns = (np.flatnonzero(hopeful[p])[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-        scores = index.shares[term[starts[p]:ends[p], None], columns].sum(axis=0)
-        document = int(np.searchsorted(first, passages[p], "right")) - 1
-        for i in np.flatnonzero(scores >= threshold):
-            key = document, int(columns[i])
-            found[key] = max(found.get(key, 0.0), float(scores[i]))
+    cuts = np.searchsorted(passage, np.arange(0, first[-1] + PASSAGES, PASSAGES))
+    for k, (i, j) in enumerate(zip(cuts, cuts[1:])):
+        for (p, item), score in best_items(index, passage[i:j] - k * PASSAGES, term[i:j], threshold):
+            key = int(np.searchsorted(first, p + k * PASSAGES, "right")) - 1, item
+            found[key] = max(found.get(key, 0.0), score)
     return found
 
 
+def best_items(index: Index, passage: np.ndarray, term: np.ndarray, threshold: float) -> Iterator[tuple[tuple[int, int], float]]:
+    """(passage, item) and score of what reaches `threshold`; only blocks whose bound does are scored."""
+    blocks = -(-len(index.items) // BLOCK)
+    entry, owner = index.bounds.of(term)
+    bounds = np.bincount(passage[owner] * blocks + index.bounds.places[entry], index.bounds.shares[entry], PASSAGES * blocks)
+    hopeful = bounds >= threshold - 1e-9
+    open_pairs = hopeful.reshape(PASSAGES, blocks).any(axis=1)[passage]
+    passage, term = passage[open_pairs], term[open_pairs]
+    entry, owner = index.scores.of(term)
+    item = index.scores.places[entry]
+    scored = hopeful[passage[owner] * blocks + item // BLOCK]
+    keys, place = np.unique(passage[owner[scored]] * len(index.items) + item[scored], return_inverse=True)
+    scores = np.bincount(place, index.scores.shares[entry[scored]], len(keys))
+    for i in np.flatnonzero(scores >= threshold):
+        yield divmod(int(keys[i]), len(index.items)), float(scores[i])
+
+
 def overlap(part: list[bytes], words: list[bytes], known: dict[int, set]) -> tuple[int, int]:
     """Shingles of `part` that `words` holds, and all of them. `known` keeps the document's shingles by length."""
     size = min(SHINGLE, len(part))
@@ -121,22 +148,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.7, si
     An item counts as found if a passage scores `threshold`, `similarity` of
     the item's five-word shingles occur in the document, and question and
     answer each have at least half of theirs there. Parts of fewer words count
-    as one shingle. Items without words match nothing; of repeated items each
-    distinct text counts once, under its smallest id. Null texts hold nothing.
+    as one shingle. Items without words match nothing; of items with
+    equal text each is reported. A term's rarity is that in its index. Null texts hold nothing.
     """
-    distinct = benchmark.where("text IS NOT NULL").groupBy("text").agg(F.min("item_id").alias("item_id"))
-    if (size := distinct.agg(F.sum(F.octet_length("text"))).first()[0] or 0) > MOST_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text; split it into sets of {MOST_BYTES} at most")
-    items = [(row["item_id"], *parts(row["text"])) for row in distinct.orderBy("item_id", "text").collect()]
-    items = [item for item in items if item[1] or item[2]]
+    spark = docs.sparkSession
+    distinct = written(benchmark.where("text IS NOT NULL").groupBy("text").agg(F.sort_array(F.collect_list("item_id")).alias("ids")), "benchmark-texts")
+    size = distinct.agg(F.sum(F.octet_length("text") + 8 * F.size("ids"))).first()[0] or 0
     texts = docs.where("text IS NOT NULL").select("doc_id", text_key().alias("text_key"), "text")
     types = [docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()]
     schema = f"doc_id {types[0]}, text_key long, item_id {types[1]}, score double, question_overlap double, answer_overlap double"
-    if not items:
-        return docs.sparkSession.createDataFrame([], schema)
-    indexes = [tuple(build_index(items[i:i + INDEX_ITEMS])) for i in range(0, len(items), INDEX_ITEMS)]
-    passes = [texts.mapInArrow(leak_finder(docs.sparkSession.sparkContext.broadcast(index), threshold, similarity), schema) for index in indexes]
-    return reduce(DataFrame.unionByName, passes)
+    found = spark.createDataFrame([], schema)
+    indexes = size // INDEX_BYTES + 1
+    for number in range(indexes):
+        rows = distinct.where(F.pmod(F.xxhash64("text"), F.lit(indexes)) == number).orderBy("text").collect()
+        items = [item for row in rows if any((item := (row["ids"], *parts(row["text"])))[1:])]
+        if items:
+            finder = leak_finder(spark.sparkContext.broadcast(tuple(build_index(items))), threshold, similarity)
+            found = found.union(written(texts.mapInArrow(finder, schema), "leaks-found"))
+    return found
 
 
 def leak_finder(shared, threshold: float, similarity: float):
@@ -149,10 +178,10 @@ def leak_finder(shared, threshold: float, similarity: float):
                 documents = [plain_words(text) for text in batch.column("text").slice(at, DOCS).to_pylist()]
                 known: dict[int, dict] = {}
                 for (document, item), score in retrieve(index, documents, threshold).items():
-                    item_id, *both = index.items[item]
+                    ids, *both = index.items[item]
                     (q, all_q), (a, all_a) = [overlap(part, documents[document], known.setdefault(document, {})) for part in both]
                     if q + a >= similarity * (all_q + all_a) and 2 * q >= all_q and 2 * a >= all_a:
-                        rows.append((at + document, item_id, score, q / all_q if all_q else None, a / all_a if all_a else None))
+                        rows += [(at + document, item_id, score, q / all_q if all_q else None, a / all_a if all_a else None) for item_id in ids]
             if rows:
                 place, *columns = zip(*rows)
                 hit = batch.select(["doc_id", "text_key"]).take(pa.array(place))

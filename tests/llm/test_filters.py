@@ -1,5 +1,6 @@
 """Language, near-copies, benchmark items, secrets and quality of made-up documents."""
 
+import math
 import re
 from collections import Counter
 
@@ -70,19 +71,49 @@ def test_listed_rows_go_and_colliding_ones_stay(spark, docs, rows, monkeypatch):
         assert Counter(storage.without(docs, gone.limit(0)).collect()) == Counter(docs.collect())
 
 
-def test_benchmark_items_are_found_in_long_texts(spark, docs, no_docs):
+def test_benchmark_items_are_found_in_long_texts(spark, docs, no_docs, monkeypatch):
     # A made-up test item.
     item = "Which river runs past the old stone mill near the northern gate? The narrow Avel, which freezes every second winter."
     items = spark.createDataFrame([(1, item), (2, item), (3, None), (4, ""), (5, "Never seen words stand here alone")], "item_id long, text string")
     filler = " ".join(f"filler{i}" for i in range(500))
     texts = [(1, f"{filler} {item} {filler}"), (2, f"{filler} {item.upper()}"), (3, filler + " Which river runs past the old stone mill?"), (4, None)]
     found = decontamination.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), items).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 1)}
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (1, 2), (2, 1), (2, 2)}
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", 100)  # several indexes
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), items).collect()} == {(r.doc_id, r.item_id) for r in found}
     assert decontamination.keep_clean(docs, items).count() == docs.count()
     assert decontamination.find_leaks(no_docs, items).count() == 0
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def brute_retrieve(items, documents, threshold):
+    """Scores by the BM25 formula, of every item for every passage."""
+    counts = [Counter(q + a) for _, q, a in items]
+    mean, held = sum(c.total() for c in counts) / len(counts), Counter(t for c in counts for t in c)
+    shares = []
+    for c in counts:
+        score = {t: math.log(1 + (len(items) - held[t] + 0.5) / (held[t] + 0.5)) * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * c.total() / mean)) for t, n in c.items()}
+        shares.append({t: s / sum(score.values()) for t, s in score.items()})
+    step, found = max(c.total() for c in counts), {}
+    for d, words in enumerate(documents):
+        for at in range(0, len(words) + 1, step):
+            passage = set(words[at:at + 2 * step])
+            for i, share in enumerate(shares):
+                if (score := sum(s for t, s in share.items() if t in passage)) >= threshold:
+                    found[d, i] = max(found.get((d, i), 0), score)
+    return found
+
+
+def test_index_finds_what_scoring_everything_finds(monkeypatch):
+    monkeypatch.setattr(decontamination, "PASSAGES", 4)
+    r = np.random.default_rng(4)
+    text = lambda n: [b"%d" % w for w in r.zipf(1.3, n) % 300]
+    items = [([i], text(n), text(n)) for i, n in enumerate(sorted(r.integers(1, 12, 30).tolist()))]
+    documents = [text(200), [], text(3), [*text(50), *items[20][1], *items[20][2], *text(40)], *[text(30) for _ in range(20)]]
+    got, want = decontamination.retrieve(decontamination.build_index(items), documents, 0.4), brute_retrieve(items, documents, 0.4)
+    assert got.keys() == want.keys() and len(want) > 20 and got == pytest.approx(want)
+
+
 def brute_spans(text):
     assign = re.finditer(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text, re.I | re.A)
     found = [(m.start(), 0, m.end()) for m in assign if len(m[2]) >= 12]
