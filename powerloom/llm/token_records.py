@@ -37,6 +37,8 @@ from powerloom.sources.tables import read_table
 HEAD, CHECK, ID = "<QI", "<I", "<?qB"
 INDEX_TYPE = "part int, offset long, length long, doc_id long, in_part long, n_tokens long, ids_crc32 long"
 FILE_NUMBER = r"part-(\d+)"
+# Mean bytes of text in a file. A file is read back as one value.
+FILE_BYTES = 32 << 20
 
 
 def masked_check(data: bytes) -> int:
@@ -81,9 +83,10 @@ def write_records(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
                        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
 
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    files = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // FILE_BYTES + 1
     # The start of the text spreads rows without an id, however many there are.
-    (docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-     .repartitionByRange("doc_id", F.when(F.col("doc_id").isNull(), F.substring("text", 1, 64))).sortWithinPartitions("doc_id", "text")
+    (texts.repartitionByRange(files, "doc_id", F.when(F.col("doc_id").isNull(), F.substring("text", 1, 64))).sortWithinPartitions("doc_id", "text")
      .mapInArrow(encode, "record binary")
      .select(F.col("record").cast("string")).write.text(folder))
 
