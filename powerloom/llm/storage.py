@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from powerloom.session import scratch_path
 
 # Slots of the bitmaps that tell which rows need a join.
-SLOTS = 1 << 23
+SLOTS = 1 << 21
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
