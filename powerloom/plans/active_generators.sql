@@ -12,7 +12,8 @@ WITH c AS (
          CASE nullif(upper(trim(operational_status_code)), '') WHEN 'OP' THEN 'existing' WHEN 'SB' THEN 'existing'
               WHEN 'OS' THEN 'existing' WHEN 'RE' THEN 'retired' WHEN 'P' THEN 'proposed' WHEN 'V' THEN 'proposed'
               END AS operational_status,
-         generator_retirement_date, data_maturity, generator_id AS filed_id, utility_id_eia,
+         generator_retirement_date, data_maturity, generator_id AS filed_id,
+         list_count([CAST(generator_reports.utility_id_eia AS VARCHAR), CAST(generator_reports.summer_capacity_mw AS VARCHAR), CAST(generator_reports.energy_source_code_2 AS VARCHAR), CAST(generator_reports.energy_source_code_3 AS VARCHAR), CAST(generator_reports.energy_source_code_4 AS VARCHAR), CAST(generator_reports.energy_source_code_5 AS VARCHAR), CAST(generator_reports.energy_source_code_6 AS VARCHAR), CAST(generator_reports.generator_operating_date AS VARCHAR), CAST(generator_reports.unit_id_eia AS VARCHAR), CAST(generator_reports.technology_description AS VARCHAR), CAST(generator_reports.associated_combined_heat_power AS VARCHAR), CAST(generator_reports.source_page AS VARCHAR)]) AS n_filed, utility_id_eia,
          nullif(upper(trim(energy_source_code_2)), '') AS energy_source_code_2,
          nullif(upper(trim(energy_source_code_3)), '') AS energy_source_code_3,
          nullif(upper(trim(energy_source_code_4)), '') AS energy_source_code_4,
@@ -26,7 +27,7 @@ r AS (
        + CAST(capacity_mw IS NOT NULL AS INT) + CAST(prime_mover_code IS NOT NULL AS INT)
        + CAST(energy_source_code_1 IS NOT NULL AS INT) + CAST(operational_status_code IS NOT NULL AS INT)
        + CAST(operational_status IS NOT NULL AS INT) + CAST(generator_retirement_date IS NOT NULL AS INT)
-       + CAST(data_maturity IS NOT NULL AS INT)) DESC,
+       + CAST(data_maturity IS NOT NULL AS INT) + n_filed) DESC,
       capacity_mw DESC NULLS LAST, filed_id) AS rk
   FROM c),
 gens AS (SELECT * FROM r WHERE rk = 1),

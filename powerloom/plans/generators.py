@@ -19,9 +19,9 @@ GENERATOR_KEY = ["plant_id_eia", "generator_id", "report_year"]
 
 # Columns of the cleaned generator table, in order.
 GENERATOR_COLUMNS = [
-    "plant_id_eia", "generator_id", "report_year", "report_date", "capacity_mw", "prime_mover_code",
-    "energy_source_code_1", "operational_status_code", "operational_status", "generator_retirement_date",
-    "data_maturity",
+    "plant_id_eia", "generator_id", "report_year", "report_date", "utility_id_eia", "capacity_mw", "summer_capacity_mw", "prime_mover_code",
+    *[f"energy_source_code_{i}" for i in range(1, 7)], "operational_status_code", "operational_status", "generator_operating_date",
+    "generator_retirement_date", "unit_id_eia", "technology_description", "associated_combined_heat_power", "data_maturity", "source_page",
 ]
 
 # Capacity above this many MW is taken to be filed in kW.
@@ -33,12 +33,12 @@ ENERGY_SOURCE_COLS = [f"energy_source_code_{i}" for i in range(1, 7)]
 def clean_generators(gens: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One typed row per (plant, generator, year), with every filed column kept (or only `columns`).
 
-    Ids are trimmed and all-digit ids lose leading zeros; codes are trimmed and
-    upper-cased; kW capacities are rescaled and negatives nulled. When cleaning
+    Ids are trimmed and all-digit ids lose leading zeros; prime mover, first
+    fuel and status codes are trimmed and upper-cased, other columns stay as filed; kW capacities are rescaled and negatives nulled. When cleaning
     leaves two rows on one key, the row with more non-null output columns wins,
     then the larger capacity, then the smaller filed id. Exact repeats collapse
     in the same aggregate (it combines map-side). Passing `columns` keeps the
-    aggregate to those columns, so the scan reads only what they need.
+    aggregate to those columns; which row wins does not depend on them.
     """
     cap = rescale_above("capacity_mw", CAPACITY_KW_THRESHOLD)
     cleaned = gens.select(
@@ -48,7 +48,7 @@ def clean_generators(gens: DataFrame, columns: Sequence[str] | None = None) -> D
         year_start("report_year").alias("report_date"),
         F.when(cap < 0, F.lit(None).cast("double")).otherwise(cap).alias("capacity_mw"),
         upper_code("prime_mover_code").alias("prime_mover_code"),
-        *[upper_code(c).alias(c) for c in ENERGY_SOURCE_COLS],
+        upper_code("energy_source_code_1").alias("energy_source_code_1"), *ENERGY_SOURCE_COLS[1:],
         upper_code("operational_status_code").alias("operational_status_code"),
         operational_status("operational_status_code").alias("operational_status"),
         "generator_retirement_date", "data_maturity",

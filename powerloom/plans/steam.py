@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from powerloom.functions.numbers import rescale_above, safe_divide
 from powerloom.functions.strings import normalize_ascii, snake_case
 from powerloom.operators.similarity import similar_name_pairs
+from powerloom.plans.plants import run_plant_entity_harvest
 from powerloom.sources.tables import read_table
 
 # Capacity above this many MW is taken to be filed in kW.
@@ -40,8 +43,8 @@ def is_total_line(df_name_col: str = "plant_name_ferc1") -> F.Column:
             & F.col("capacity_mw").isNull() & F.col("net_generation_mwh").isNull() & F.col("capex_total").isNull())
 
 
-def clean_steam_plants(steam: DataFrame) -> DataFrame:
-    """One cleaned row per record: total lines dropped, names normalized, units repaired."""
+def clean_steam_plants(steam: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One cleaned row per record: total lines dropped, names normalized, units repaired. Columns in `keep` stay as filed."""
     d = steam.where(~is_total_line())
     cap = rescale_above("capacity_mw", STEAM_CAPACITY_KW_THRESHOLD)
     gen = F.when(F.col("net_generation_mwh") > F.lit(MAX_HOURS_PER_YEAR) * cap,
@@ -51,7 +54,7 @@ def clean_steam_plants(steam: DataFrame) -> DataFrame:
         normalize_ascii("plant_name_ferc1").alias("plant_name"),
         plant_type_category("plant_type").alias("plant_type_category"),
         first_year("construction_year").alias("construction_year"),
-        cap.alias("capacity_mw"), gen.alias("net_generation_mwh"), "capex_total", "opex_production_total",
+        cap.alias("capacity_mw"), gen.alias("net_generation_mwh"), "capex_total", "opex_production_total", *keep,
     )
 
 
@@ -59,6 +62,28 @@ def run_steam_plant_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_steam_plants(read_table(spark, base_dir, "ferc_steam_plants"))
 
 
+def steam_plant_details(steam: DataFrame, plants: DataFrame) -> DataFrame:
+    """Each steam-plant record with its utility's and its plant's names, capacity factor and costs per MWh.
+
+    `plants` has one row per plant. A record belongs to the plant that the
+    hand-made links of its utility's records of the same name agree on, in
+    whatever year they were filed.
+    """
+    same_name = Window.partitionBy("utility_id_ferc1", "plant_name")
+    known = F.when(F.min("known_plant_id_eia").over(same_name) == F.max("known_plant_id_eia").over(same_name), F.min("known_plant_id_eia").over(same_name))
+    nonfuel = F.col("opex_production_total") - F.coalesce("opex_fuel", F.lit(0.0))
+    return clean_steam_plants(steam, ["utility_name_ferc1", "opex_fuel", "known_plant_id_eia"]).withColumn("plant_id_eia", known) \
+        .join(plants.select("plant_id_eia", F.col("plant_name").alias("plant_name_eia")), "plant_id_eia", "left") \
+        .select("record_id", "report_year", "utility_id_ferc1", "utility_name_ferc1", "plant_name", "plant_id_eia", "plant_name_eia", "capacity_mw", "net_generation_mwh",
+                F.try_divide("net_generation_mwh", 8760 * F.col("capacity_mw")).alias("capacity_factor"),
+                F.try_divide("opex_fuel", F.col("net_generation_mwh")).alias("opex_fuel_per_mwh"), nonfuel.alias("opex_nonfuel"),
+                F.when(F.col("net_generation_mwh") > 0, nonfuel / F.col("net_generation_mwh")).alias("opex_nonfuel_per_mwh"))
+
+
+def run_steam_plant_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    return steam_plant_details(read_table(spark, base_dir, "ferc_steam_plants"), run_plant_entity_harvest(spark, base_dir))
+
+
 def normalize_ascii_names(steam: DataFrame) -> DataFrame:
     return steam.select("record_id", normalize_ascii("plant_name_ferc1").alias("plant_name_norm"))
 

@@ -222,19 +222,21 @@ def ingest_xbrl(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, D
     """Facts of XBRL filings as (instant facts, duration facts, concept metadata).
 
     Contexts give each fact its entity, period and axis member; facts join to
-    them on the context reference. Instant facts carry a date, duration facts
+    the contexts of their own filing. Instant facts carry a date, duration facts
     a start and end date.
     """
+    filing = F.col("_metadata.file_path").alias("filing")  # context ids repeat from filing to filing
     ctx = spark.read.format("xml").option("rowTag", "context").load(path).select(
+        filing,
         F.col("_id").alias("context_id"), F.col("entity").cast("long").alias("entity_id"),
         F.col("period.instant").cast("date").alias("instant"),
         F.col("period.startDate").cast("date").alias("start_date"),
         F.col("period.endDate").cast("date").alias("end_date"),
         F.col("axis").cast("string").alias("axis_member"))
     facts = spark.read.format("xml").option("rowTag", "fact").load(path).select(
-        F.col("_name").alias("concept"), F.col("_contextRef").alias("context_id"),
+        filing, F.col("_name").alias("concept"), F.col("_contextRef").alias("context_id"),
         F.col("_VALUE").cast("double").alias("value"))
-    j = facts.join(ctx, "context_id")
+    j = facts.join(ctx, ["filing", "context_id"])
     instant = j.where(F.col("instant").isNotNull()).select(
         "entity_id", "instant", "axis_member", "concept", "value")
     duration = j.where(F.col("instant").isNull()).select(
