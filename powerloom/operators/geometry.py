@@ -1,21 +1,24 @@
 """Polygon jobs on DataFrames: areas, overlays with area-weighted ratios, and dissolves.
 
-Polygons are rings, `array<struct<x double, y double>>`, convex (or
-axis-aligned rectangles for exact dissolves). Areas are JVM expressions
-(shoelace formula over the ring). Overlays find candidate pairs by an
-equi-join on grid cells covering each polygon's bounding box, then clip each
-candidate pair in `mapInPandas`; a task only ever clips its own pairs.
+Polygons are rings, `array<struct<x double, y double>>`, without a repeated last
+point. Areas and overlays are Spark expressions and joins over edges, exact for
+shapes of any form; there are no geometries in Python.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from powerloom.operators.validation import require_empty
+from powerloom.session import cut_lineage
+
 
 def ring_area(ring) -> Column:
     """Absolute shoelace area of a ring."""
@@ -50,45 +53,131 @@ def explode_parts(df: DataFrame, parts_col: str, ratios: Sequence[str] = ()) ->
     return x.drop("__total")
 
 
-def _clip(subject: np.ndarray, clipper: np.ndarray) -> np.ndarray:
-    """Intersection of a polygon with a convex polygon (Sutherland-Hodgman); counter-clockwise clipper."""
-    def inside(p, a, b):
-        return (b[0] - a[0]) * (p[1] - a[1]) - (b[1] - a[1]) * (p[0] - a[0]) >= 0
+def signed_area(ring) -> Column:
+    """Shoelace area of a ring, positive if it runs counter-clockwise."""
+    r = F.col(ring) if isinstance(ring, str) else ring
+    ahead = F.concat(F.slice(r, 2, F.size(r)), F.slice(r, 1, 1))
+    return F.aggregate(F.zip_with(r, ahead, lambda p, q: p["x"] * q["y"] - q["x"] * p["y"]), F.lit(0.0), lambda a, t: a + t) / 2
 
-    def cross_point(p, q, a, b):
-        d1, d2 = q - p, b - a
-        den = d1[0] * d2[1] - d1[1] * d2[0]
-        t = ((a[0] - p[0]) * d2[1] - (a[1] - p[1]) * d2[0]) / den
-        return p + t * d1
 
-    out = list(subject)
-    for i in range(len(clipper)):
-        a, b = clipper[i], clipper[(i + 1) % len(clipper)]
-        pts, out = out, []
-        for j in range(len(pts)):
-            p, q = pts[j], pts[(j + 1) % len(pts)]
-            if inside(q, a, b):
-                if not inside(p, a, b):
-                    out.append(cross_point(p, q, a, b))
-                out.append(q)
-            elif inside(p, a, b):
-                out.append(cross_point(p, q, a, b))
-        if not out:
-            break
-    return np.array(out)
+def ring_edges(ring) -> Column:
+    """Directed edges of a ring as an array of (x0, y0, x1, y1)."""
+    r = F.col(ring) if isinstance(ring, str) else ring
+    ahead = F.concat(F.slice(r, 2, F.size(r)), F.slice(r, 1, 1))
+    return F.zip_with(r, ahead, lambda p, q: F.struct(p["x"].alias("x0"), p["y"].alias("y0"), q["x"].alias("x1"), q["y"].alias("y1")))
 
 
-def _ccw(points: np.ndarray) -> np.ndarray:
-    x, y = points[:, 0], points[:, 1]
-    signed = np.sum(x * np.roll(y, -1) - np.roll(x, -1) * y) / 2
-    return points if signed >= 0 else points[::-1]
+def _trapezoids(layer: DataFrame, ident: str, cell: float) -> DataFrame:
+    """What lies below each edge, as pieces that reach over one column of grid cells at most.
 
+    `sign` is 1 for edges that bound their shape from above and -1 for those
+    that bound it from below, so the pieces of a shape add up to it.
+    """
+    turned = F.signum(F.sum(signed_area("ring")).over(Window.partitionBy(ident)))
+    edges = layer.select(ident, "ring", turned.alias("turned")).select(ident, "turned", F.inline(ring_edges("ring"))).where("x0 != x1")
+    left, right = F.least("x0", "x1"), F.greatest("x0", "x1")
+    slope = (F.col("y1") - F.col("y0")) / (F.col("x1") - F.col("x0"))
+    return edges.select(ident, (F.col("turned") * F.signum(F.col("x0") - F.col("x1"))).alias("sign"), slope.alias("slope"), (F.col("y0") - slope * F.col("x0")).alias("offset"),
+                        left.alias("left"), right.alias("right"), F.explode(F.sequence(F.floor(left / cell), F.ceil(right / cell) - 1)).alias("column")) \
+        .withColumns({"left": F.greatest("left", F.col("column") * cell), "right": F.least("right", (F.col("column") + 1) * cell)})
+
+
+def overlap_areas(a: DataFrame, b: DataFrame, a_id: str, b_id: str, cell: float = 1.0) -> DataFrame:
+    """Area that each shape of `a` shares with each of `b`: (a_id, b_id, area), for shapes of any form.
+
+    A shape is one or more rows with its id and a `ring`; holes are rings that
+    run the other way round than their shape. Shapes meet through the grid
+    cells of their bounding boxes. The common area is the signed sum of what
+    lies below both of two edges, over all edges of the two shapes.
+    """
+    boxes = [layer.groupBy(ident).agg(F.min("xmin").alias("xmin"), F.min("ymin").alias("ymin"), F.max("xmax").alias("xmax"), F.max("ymax").alias("ymax"))
+             .select(ident, F.explode(_cells(cell)).alias("cell")) for layer, ident in ((a.select(a_id, *ring_bbox("ring")), a_id), (b.select(b_id, *ring_bbox("ring")), b_id))]
+    pairs = boxes[0].join(boxes[1], "cell").select(a_id, b_id).distinct()
+    below = [_trapezoids(layer, ident, cell).select(ident, "column", F.struct("sign", "slope", "offset", "left", "right").alias(name)) for layer, ident, name in ((a, a_id, "p"), (b, b_id, "q"))]
+    met = pairs.join(below[0], a_id).join(below[1], [b_id, "column"]) \
+        .withColumns({"left": F.greatest("p.left", "q.left"), "right": F.least("p.right", "q.right")}).where("left < right")
+    # The lower of two lines changes where they cross.
+    cross = F.try_divide(F.col("q.offset") - F.col("p.offset"), F.col("p.slope") - F.col("q.slope"))
+    middle = F.least(F.greatest(F.coalesce(cross, F.col("left")), F.col("left")), F.col("right"))
+    lower = lambda x: F.least(F.col("p.slope") * x + F.col("p.offset"), F.col("q.slope") * x + F.col("q.offset"))
+    under = lambda x, y: (y - x) * (lower(x) + lower(y)) / 2
+    area = F.sum(F.col("p.sign") * F.col("q.sign") * (under(F.col("left"), middle) + under(middle, F.col("right"))))
+    return met.groupBy(a_id, b_id).agg(area.alias("area"))
+
+
+def overlay(a: DataFrame, b: DataFrame, a_id: str, b_id: str, ratios_a: Sequence[str] = (), ratios_b: Sequence[str] = (), how: str = "intersection", cell: float = 1.0) -> DataFrame:
+    """Pieces of two layers laid over each other: (a_id, b_id, area) and ratio columns scaled by the piece's share of its shape.
+
+    `how` is "intersection", "identity" (with what `b` leaves of `a`, under a
+    null b_id), "union" (also with what `a` leaves of `b`) or "difference" (only
+    what `b` leaves of `a`). What is left is right only where the shapes of the
+    other layer don't overlap each other. Ratio columns hold the same value in
+    all rows of a shape. Pieces smaller than a billionth of their shape are
+    rounding and left out.
+    """
+    common = cut_lineage(overlap_areas(a, b, a_id, b_id, cell))
+    sizes = [layer.groupBy(ident).agg(F.abs(F.sum(signed_area("ring"))).alias(whole), *[F.first(c).alias(c) for c in ratios])
+             for layer, ident, whole, ratios in ((a, a_id, "whole_a", ratios_a), (b, b_id, "whole_b", ratios_b))]
+
+    def left_of(size: DataFrame, ident: str, whole: str, other: str) -> DataFrame:
+        covered = common.groupBy(ident).agg(F.sum("area").alias("covered"))
+        other_type = common.schema[other].dataType
+        return size.join(covered, ident, "left").select(ident, F.lit(None).cast(other_type).alias(other), (F.col(whole) - F.coalesce("covered", F.lit(0.0))).alias("area"))
+
+    pieces = {"intersection": [common], "identity": [common, left_of(sizes[0], a_id, "whole_a", b_id)], "difference": [left_of(sizes[0], a_id, "whole_a", b_id)],
+              "union": [common, left_of(sizes[0], a_id, "whole_a", b_id), left_of(sizes[1], b_id, "whole_b", a_id)]}[how]
+    found = reduce(DataFrame.unionByName, pieces).join(sizes[0], a_id, "left").join(sizes[1], b_id, "left")
+    return found.where(F.col("area") > 1e-9 * F.least("whole_a", "whole_b")) \
+        .select(a_id, b_id, "area", *[(F.col(c) * F.col("area") / F.col("whole_a")).alias(c) for c in ratios_a], *[(F.col(c) * F.col("area") / F.col("whole_b")).alias(c) for c in ratios_b])
+
+
+def dissolve(df: DataFrame, by: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
+    """One shape per group from members that share borders, as a row per ring: `ring_number`, `ring`, `area` of the shape, `n_members` and summed attributes.
+
+    Members are simple rings that may touch but not overlap, and file shared
+    borders with the same points. Each such edge then occurs once in either
+    direction and cancels out in one aggregate; what is left is the outline. It
+    is chained into rings, outer ones counter-clockwise and holes clockwise, in
+    one task per group, which holds the group's outline but not its members.
+    """
+    point = lambda x, y: F.struct(F.round(x, 9).alias("x"), F.round(y, 9).alias("y"))
+    edges = df.where("ring IS NOT NULL").select(*by, F.when(signed_area("ring") < 0, F.reverse("ring")).otherwise(F.col("ring")).alias("ring")) \
+        .select(*by, F.inline(ring_edges("ring"))).select(*by, point("x0", "y0").alias("p"), point("x1", "y1").alias("q")).where("p != q")
+    ahead = F.col("p") < F.col("q")
+    outline = edges.groupBy(*by, F.least("p", "q").alias("p"), F.greatest("p", "q").alias("q")).agg(F.sum(F.when(ahead, 1).otherwise(-1)).alias("n")).where("n != 0") \
+        .select(*by, F.when(F.col("n") > 0, F.col("p")).otherwise(F.col("q")).alias("p"), F.when(F.col("n") > 0, F.col("q")).otherwise(F.col("p")).alias("q"))
+    types = dict(df.dtypes)
+
+    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
+        rings = chain_edges([((p["x"], p["y"]), (q["x"], q["y"])) for p, q in zip(pdf["p"], pdf["q"])])
+        out = pdf[list(by)].iloc[[0] * len(rings)].copy()
+        out["ring_number"] = range(1, len(rings) + 1)
+        out["ring"] = [[{"x": x, "y": y} for x, y in ring] for ring in rings]
+        return out
 
-def _area(points: np.ndarray) -> float:
-    if len(points) < 3:
-        return 0.0
-    x, y = points[:, 0], points[:, 1]
-    return float(abs(np.sum(x * np.roll(y, -1) - np.roll(x, -1) * y)) / 2)
+    schema = ", ".join(f"`{c}` {types[c]}" for c in by) + ", ring_number int, ring array<struct<x: double, y: double>>"
+    shapes = outline.groupBy(*by).applyInPandas(chain, schema)
+    members = df.groupBy(*by).agg(F.sum(F.abs(signed_area("ring"))).alias("area"), F.count("ring").alias("n_members"), *[F.sum(c).alias(c) for c in sums])
+    return shapes.join(members, list(by))
+
+
+def chain_edges(edges: list[tuple]) -> list[list[tuple]]:
+    """Rings (without their last point, which is the first) that directed edges form; where several leave a point, the leftmost goes on."""
+    leaving = {}
+    for p, q in sorted(edges):
+        leaving.setdefault(p, []).append(q)
+    rings = []
+    for start in leaving:
+        while leaving[start]:
+            ring, at = [start], leaving[start].pop()
+            while at != start:
+                (x0, y0), (x1, y1) = ring[-1], at
+                turn = lambda q: math.atan2((x1 - x0) * (q[1] - y1) - (y1 - y0) * (q[0] - x1), (x1 - x0) * (q[0] - x1) + (y1 - y0) * (q[1] - y1))
+                ring.append(at)
+                leaving[at].remove(chosen := max(leaving[at], key=turn))
+                at = chosen
+            rings.append(ring)
+    return rings
 
 
 def _cells(size: float) -> Column:
@@ -97,105 +186,17 @@ def _cells(size: float) -> Column:
     return F.flatten(F.transform(xs, lambda x: F.transform(ys, lambda y: F.struct(x.alias("cx"), y.alias("cy")))))
 
 
-def overlay_intersection(a: DataFrame, b: DataFrame, a_id: str, b_id: str, ratios_a: Sequence[str] = (),
-                         ratios_b: Sequence[str] = (), cell: float = 1.0) -> DataFrame:
-    """Pieces where polygons of two layers overlap, with ratio columns scaled by area share.
-
-    Each layer has an id, a `ring` and optional ratio columns (quantities
-    that split with area). Output: a_id, b_id, the piece `ring`, `area`, and
-    each ratio column times the piece's share of its own polygon's area.
-    """
-    def prep(df, idc):
-        return df.select(idc, "ring", *ring_bbox("ring"), ring_area("ring").alias("poly_area"))
-
-    pa, pb = prep(a, a_id), prep(b, b_id)
-    ca = pa.select(a_id, F.explode(_cells(cell)).alias("c")).select(a_id, "c.cx", "c.cy")
-    cb = pb.select(b_id, F.explode(_cells(cell)).alias("c")).select(b_id, "c.cx", "c.cy")
-    cand = ca.join(cb, ["cx", "cy"]).select(a_id, b_id).distinct()
-    pairs = (cand.join(pa.select(a_id, F.col("ring").alias("ring_a"), *[F.col(c).alias(f"bb_a_{c}") for c in
-                                                                           ("xmin", "ymin", "xmax", "ymax")]), a_id)
-             .join(pb.select(b_id, F.col("ring").alias("ring_b"), *[F.col(c).alias(f"bb_b_{c}") for c in
-                                                                       ("xmin", "ymin", "xmax", "ymax")]), b_id)
-             .where((F.col("bb_a_xmin") <= F.col("bb_b_xmax")) & (F.col("bb_b_xmin") <= F.col("bb_a_xmax"))
-                    & (F.col("bb_a_ymin") <= F.col("bb_b_ymax")) & (F.col("bb_b_ymin") <= F.col("bb_a_ymax")))
-             .select(a_id, b_id, "ring_a", "ring_b"))
-    types = dict(pairs.dtypes)
-    schema = (f"`{a_id}` {types[a_id]}, `{b_id}` {types[b_id]}, "
-              "ring array<struct<x: double, y: double>>, area double")
-
-    def clip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rings, areas = [], []
-            for ra, rb in zip(pdf["ring_a"], pdf["ring_b"]):
-                sa = np.array([[p["x"], p["y"]] for p in ra], dtype=float)
-                sb = _ccw(np.array([[p["x"], p["y"]] for p in rb], dtype=float))
-                piece = _clip(sa, sb)
-                areas.append(_area(piece))
-                rings.append([{"x": float(p[0]), "y": float(p[1])} for p in piece])
-            out = pd.DataFrame({a_id: pdf[a_id], b_id: pdf[b_id], "ring": rings, "area": areas})
-            yield out[out["area"] > 0]
-
-    pieces = pairs.mapInPandas(clip, schema)
-    out = pieces.join(pa.select(a_id, F.col("poly_area").alias("__area_a")), a_id) \
-        .join(pb.select(b_id, F.col("poly_area").alias("__area_b")), b_id)
-    if ratios_a:
-        out = out.join(a.select(a_id, *ratios_a), a_id)
-    if ratios_b:
-        out = out.join(b.select(b_id, *ratios_b), b_id)
-    for c in ratios_a:
-        out = out.withColumn(c, F.col(c) * F.col("area") / F.col("__area_a"))
-    for c in ratios_b:
-        out = out.withColumn(c, F.col(c) * F.col("area") / F.col("__area_b"))
-    return out.drop("__area_a", "__area_b")
-
-
-def overlay_difference_area(a: DataFrame, pieces: DataFrame, a_id: str) -> DataFrame:
-    """Area of each polygon of `a` not covered by the intersection pieces (other layer disjoint)."""
-    covered = pieces.groupBy(a_id).agg(F.sum("area").alias("__covered"))
-    return a.select(a_id, ring_area("ring").alias("area")).join(covered, a_id, "left").select(
-        a_id, (F.col("area") - F.coalesce("__covered", F.lit(0.0))).alias("uncovered_area"))
-
-
-def dissolve_rectangles(df: DataFrame, by: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
-    """Union of axis-aligned rectangles per group: exact area, bounding box, members and summed attributes.
-
-    The union area comes from coordinate compression over the group's own
-    rectangles in one task per group (groups are entities such as a utility
-    in one year, bounded by the counties it serves).
-    """
-    boxes = df.select(*by, *ring_bbox("ring"), *sums)
-    attrs = boxes.groupBy(*by).agg(
-        F.min("xmin").alias("xmin"), F.min("ymin").alias("ymin"), F.max("xmax").alias("xmax"),
-        F.max("ymax").alias("ymax"), F.count(F.lit(1)).alias("n_members"), *[F.sum(c).alias(c) for c in sums])
-    types = dict(boxes.dtypes)
-    schema = ", ".join(f"`{c}` {types[c]}" for c in by) + ", union_area double"
-
-    def union_area(pdf: pd.DataFrame) -> pd.DataFrame:
-        xs = np.unique(np.concatenate([pdf["xmin"], pdf["xmax"]]))
-        ys = np.unique(np.concatenate([pdf["ymin"], pdf["ymax"]]))
-        covered = np.zeros((len(xs) - 1, len(ys) - 1), dtype=bool)
-        for x0, y0, x1, y1 in zip(pdf["xmin"], pdf["ymin"], pdf["xmax"], pdf["ymax"]):
-            i0, i1 = np.searchsorted(xs, x0), np.searchsorted(xs, x1)
-            j0, j1 = np.searchsorted(ys, y0), np.searchsorted(ys, y1)
-            covered[i0:i1, j0:j1] = True
-        area = float((np.outer(np.diff(xs), np.diff(ys)) * covered).sum()) if covered.size else 0.0
-        out = pdf[list(by)].iloc[:1].copy()
-        out["union_area"] = area
-        return out
-
-    areas = boxes.select(*by, "xmin", "ymin", "xmax", "ymax").groupBy(*by).applyInPandas(union_area, schema)
-    return attrs.join(areas, list(by))
-
-
 def self_union_rectangles(df: DataFrame, id_col: str, group_cols: Sequence[str] = ()) -> DataFrame:
     """Cut overlapping axis-aligned rectangles into disjoint pieces tagged with the ids covering them.
 
     Within each group the rectangles' edges split the plane into cells
     (coordinate compression); each covered cell is one piece with its sorted
     source ids and area. One task per group, so groups should be bounded
-    (a region's features, not a whole layer).
+    (a region's features, not a whole layer). Fails on other shapes.
     """
     by = list(group_cols)
+    box = df.select(id_col, ring_area("ring").alias("area"), *ring_bbox("ring"))
+    require_empty(box.where("abs(area - (xmax - xmin) * (ymax - ymin)) > 1e-9 * area"), "shapes that are no axis-aligned rectangles")
     boxes = df.select(*by, id_col, *ring_bbox("ring"))
     types = dict(boxes.dtypes)
     schema = ", ".join([f"`{c}` {types[c]}" for c in by] +

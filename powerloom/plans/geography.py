@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from powerloom.functions.strings import simplify_text
+from powerloom.operators.geometry import overlay
 
 # Grid cell size in degrees for point-in-polygon candidate joins.
 CELL_DEGREES = 1.0
@@ -91,3 +92,14 @@ def find_timezones(points: DataFrame, zones: DataFrame, state_zones: DataFrame,
     return out.select(id_col, lon, lat, state, F.coalesce("__tz", "__state_tz").alias("timezone"),
                       F.when(F.col("__tz").isNotNull(), "coordinates").when(F.col("__state_tz").isNotNull(), "state")
                       .alias("timezone_source"))
+
+
+def zone_population(zones: DataFrame, counties: DataFrame) -> DataFrame:
+    """Population of zones whose borders don't follow county lines.
+
+    `zones` (`zone`, `ring`) and `counties` (`county_id`, `population`, `ring`)
+    are laid over each other, and each county's people are spread evenly over
+    its area. People outside all zones are listed under a null zone.
+    """
+    return overlay(counties, zones, "county_id", "zone", ratios_a=["population"], how="identity") \
+        .groupBy("zone").agg(F.sum("population").alias("population"), F.count_distinct("county_id").alias("n_counties"), F.sum("area").alias("county_area"))

@@ -3,7 +3,7 @@
 import datetime
 from pyspark.sql import functions as F
 
-from powerloom.operators.geometry import check_polygons, dissolve_rectangles, overlay_intersection, ring_area
+from powerloom.operators.geometry import check_polygons, dissolve, overlay, ring_area, signed_area
 from powerloom.plans.demand import state_hourly_demand
 
 
@@ -14,13 +14,35 @@ def _rect(x0, y0, x1, y1):
 RING = "ring array<struct<x: double, y: double>>"
 
 
-def test_overlay_of_rectangles_meeting_in_a_square(spark):
-    a = spark.createDataFrame([("A", _rect(0.0, 0.0, 3.0, 1.0), 3.0)], f"ida string, {RING}, ratio_a double")
-    b = spark.createDataFrame([("B", _rect(2.0, 0.0, 4.0, 1.0), 4.0)], f"idb string, {RING}, ratio_b double")
-    out = overlay_intersection(a, b, "ida", "idb", ["ratio_a"], ["ratio_b"]).collect()
-    assert len(out) == 1
-    r = out[0]
-    assert abs(r.area - 1.0) < 1e-12 and abs(r.ratio_a - 1.0) < 1e-12 and abs(r.ratio_b - 2.0) < 1e-12
+def ring(*points):
+    return [{"x": float(x), "y": float(y)} for x, y in points]
+
+
+# An L, a square with a square hole, and a triangle across both.
+ELL = ring((0, 0), (4, 0), (4, 1), (1, 1), (1, 4), (0, 4))
+FRAME, HOLE = ring((10, 0), (14, 0), (14, 4), (10, 4)), ring((11, 1), (11, 3), (13, 3), (13, 1))
+TRIANGLE = ring((0, 0), (4, 0), (0, 4))
+
+
+def test_overlay_of_concave_shapes_and_holes(spark):
+    a = spark.createDataFrame([("ell", ELL, 7.0), ("frame", FRAME, 12.0), ("frame", HOLE, 12.0)], f"ida string, {RING}, people double")
+    b = spark.createDataFrame([("triangle", TRIANGLE[::-1], 1.0), ("band", ring((10, 2), (20, 2), (20, 3), (10, 3)), 1.0)], f"idb string, {RING}, money double")
+    for how, want in (("intersection", {("ell", "triangle"): (6.0, 6.0, 0.75), ("frame", "band"): (2.0, 2.0, 0.2)}), ("difference", {("ell", None): (1.0, 1.0, None), ("frame", None): (10.0, 10.0, None)}),
+                      ("union", {("ell", "triangle"): (6.0, 6.0, 0.75), ("frame", "band"): (2.0, 2.0, 0.2), ("ell", None): (1.0, 1.0, None), ("frame", None): (10.0, 10.0, None),
+                                 (None, "triangle"): (2.0, None, 0.25), (None, "band"): (8.0, None, 0.8)})):
+        for cell in (1.0, 0.7, 50.0):
+            got = {(r.ida, r.idb): tuple(None if v is None else round(v, 9) for v in r[2:]) for r in overlay(a, b, "ida", "idb", ["people"], ["money"], how, cell).collect()}
+            assert got == want
+
+
+def test_dissolve_gives_outlines_and_holes(spark):
+    square = lambda x, y: ring((x, y), (x + 1, y), (x + 1, y + 1), (x, y + 1))
+    around = [(1, square(x, y), 1.0) for x in range(3) for y in range(3) if (x, y) != (1, 1)]
+    rows = [*around[:4], (1, around[4][1][::-1], 1.0), *around[5:], (2, square(0, 0), 1.0), (2, square(1, 0), 1.0), (2, square(0, 1), 1.0), (3, square(0, 0), 1.0), (3, square(1, 1), 1.0)]
+    shapes = dissolve(spark.createDataFrame(rows, f"u long, {RING}, n double"), ["u"], ["n"]).withColumn("own", signed_area("ring"))
+    got = {(r.u, r.ring_number): r for r in shapes.collect()}
+    assert {k: (r.area, r.n_members, r.n, r.own) for k, r in got.items()} == {(1, 1): (8.0, 8, 8.0, 9.0), (1, 2): (8.0, 8, 8.0, -1.0), (2, 1): (3.0, 3, 3.0, 3.0), (3, 1): (2.0, 2, 2.0, 1.0), (3, 2): (2.0, 2, 2.0, 1.0)}
+    assert {(p.x, p.y) for p in got[1, 2].ring} == {(1, 1), (2, 1), (1, 2), (2, 2)}
 
 
 def test_areas_and_checks(spark):
@@ -30,14 +52,6 @@ def test_areas_and_checks(spark):
     assert df.where(F.col("id") == "ok").select(ring_area("ring")).first()[0] == 6.0
 
 
-def test_dissolve_counts_overlaps_once(spark):
-    df = spark.createDataFrame([(1, _rect(0.0, 0.0, 2.0, 2.0), 1.0), (1, _rect(1.0, 1.0, 3.0, 3.0), 2.0),
-                                (2, _rect(0.0, 0.0, 1.0, 1.0), 5.0)], f"u long, {RING}, n double")
-    out = {r.u: r for r in dissolve_rectangles(df, ["u"], ["n"]).collect()}
-    assert out[1].union_area == 7.0 and out[1].n == 3.0 and out[1].n_members == 2
-    assert out[2].union_area == 1.0
-
-
 def test_state_demand_split_and_scaled(spark):
     ts = datetime.datetime(2021, 3, 1, 5)
     hourly = spark.createDataFrame([(1, ts, 100.0), (2, ts, 50.0)], "respondent_id long, utc_datetime timestamp, "
