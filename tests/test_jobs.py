@@ -290,9 +290,8 @@ def test_emissions_partitions_resume(spark, sf01, tmp_path):
 
 
 def test_steam_plant_ids_have_one_record_per_year(spark, data_root):
-    from powerloom.plans.steam import clean_steam_plants
     sf = os.path.join(data_root, "sf0.1")
-    ids = linkage.steam_plant_ids(clean_steam_plants(read_table(spark, sf, "ferc_steam_plants"))).toPandas()
+    ids = linkage.steam_plant_ids(read_table(spark, sf, "ferc_steam_plants")).toPandas()
     assert not ids.duplicated(["plant_id_ferc1", "report_year"]).any()
     assert ids.plant_id_ferc1.nunique() < len(ids)
 
