@@ -9,6 +9,7 @@ from powerloom.functions.codes import DEMAND_TZ_OFFSET_HOURS, lookup
 from powerloom.functions.numbers import safe_divide
 from powerloom.operators.aggregate import keep_first
 from powerloom.operators import timeseries as ts
+from powerloom.operators.temporal import fill_years
 from powerloom.plans import utilities
 from powerloom.sources.tables import read_table
 
@@ -333,3 +334,24 @@ def categorize_respondents(respondents: DataFrame, ba_ids: DataFrame, util_ids:
             .when(F.col("__ba"), F.lit("balancing_authority"))
             .when(F.col("__ut"), F.lit("utility")))
     return j.select(*respondents.columns, kind.alias("respondent_type"))
+
+
+def respondent_territory(demand: DataFrame, assignments: DataFrame, counties: DataFrame, utility_ids: DataFrame, authority_ids: DataFrame) -> DataFrame:
+    """Counties that each demand respondent serves in each year it reports demand, with what kind of company it is.
+
+    Years without an assignment are taken from the nearest year with one
+    (`filled_from`). The kind is null for respondents that neither list holds.
+    """
+    reported = demand.select("respondent_id", "report_year").distinct()
+    years = sorted(r["report_year"] for r in reported.select("report_year").distinct().collect() if r["report_year"] is not None)
+    served = fill_years(assignments.where("county_id IS NOT NULL").select("respondent_id", "report_year", "county_id").distinct(), ["respondent_id"], years)
+    kinds = categorize_respondents(reported.select("respondent_id", F.col("respondent_id").cast("string").alias("eia_code")).distinct(), authority_ids, utility_ids)
+    return reported.join(served, ["respondent_id", "report_year"], "left").join(kinds.select("respondent_id", "respondent_type"), "respondent_id") \
+        .join(counties.select("county_id", "state", "county", "population"), "county_id", "left") \
+        .select("respondent_id", "respondent_type", "report_year", "county_id", "state", "county", "population", "filled_from")
+
+
+def run_respondent_territory(spark: SparkSession, base_dir: str) -> DataFrame:
+    sales = read_table(spark, base_dir, "utility_sales_wide")
+    return respondent_territory(read_table(spark, base_dir, "demand_hourly_wide"), read_table(spark, base_dir, "respondent_counties"), read_table(spark, base_dir, "counties"),
+                                sales.select(F.col("utility_id_eia").cast("string")), sales.select(F.upper(F.trim("balancing_authority_code"))))

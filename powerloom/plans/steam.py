@@ -62,17 +62,20 @@ def run_steam_plant_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_steam_plants(read_table(spark, base_dir, "ferc_steam_plants"))
 
 
+def known_plant() -> F.Column:
+    """The one EIA plant that hand-made links of a utility's records of one name agree on, in whatever year; null if there is none or several."""
+    same_name = Window.partitionBy("utility_id_ferc1", "plant_name")
+    first, last = F.min("known_plant_id_eia").over(same_name), F.max("known_plant_id_eia").over(same_name)
+    return F.when(first == last, first)
+
+
 def steam_plant_details(steam: DataFrame, plants: DataFrame) -> DataFrame:
     """Each steam-plant record with its utility's and its plant's names, capacity factor and costs per MWh.
 
-    `plants` has one row per plant. A record belongs to the plant that the
-    hand-made links of its utility's records of the same name agree on, in
-    whatever year they were filed.
+    `plants` has one row per plant.
     """
-    same_name = Window.partitionBy("utility_id_ferc1", "plant_name")
-    known = F.when(F.min("known_plant_id_eia").over(same_name) == F.max("known_plant_id_eia").over(same_name), F.min("known_plant_id_eia").over(same_name))
     nonfuel = F.col("opex_production_total") - F.coalesce("opex_fuel", F.lit(0.0))
-    return clean_steam_plants(steam, ["utility_name_ferc1", "opex_fuel", "known_plant_id_eia"]).withColumn("plant_id_eia", known) \
+    return clean_steam_plants(steam, ["utility_name_ferc1", "opex_fuel", "known_plant_id_eia"]).withColumn("plant_id_eia", known_plant()) \
         .join(plants.select("plant_id_eia", F.col("plant_name").alias("plant_name_eia")), "plant_id_eia", "left") \
         .select("record_id", "report_year", "utility_id_ferc1", "utility_name_ferc1", "plant_name", "plant_id_eia", "plant_name_eia", "capacity_mw", "net_generation_mwh",
                 F.try_divide("net_generation_mwh", 8760 * F.col("capacity_mw")).alias("capacity_factor"),

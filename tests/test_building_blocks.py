@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from powerloom.functions.dates import build_date
@@ -106,3 +107,16 @@ def test_distribution_checks(spark):
     assert all(r.ok for r in b)
     h = distribution_vs_history(df, "x", "w", ["fuel"], "year").collect()
     assert len(h) == 3 and all(r.ok for r in h)
+
+
+def test_a_refused_table_leaves_the_old_one(spark, tmp_path):
+    from powerloom.operators.validation import table_spec
+    from powerloom.plans.etl import write_checked
+    spec = table_spec("plants", "id, part?", "id long, part string, mw double")
+    rows = lambda *r: spark.createDataFrame(r, "id int, part string, mw double, more int")
+    assert write_checked(rows((1, None, 2.0, 0), (1, "a", 3.0, 0)), str(tmp_path), spec) == 2
+    for bad in (rows((None, "a", 1.0, 0)), rows((1, None, 1.0, 0), (1, None, 2.0, 0)), rows((1, "a", 1.0, 0)).drop("mw")):
+        with pytest.raises(ValueError, match="nulls|repeated|missing"):
+            write_checked(bad, str(tmp_path), spec)
+        kept = spark.read.parquet(str(tmp_path / "plants"))
+        assert kept.columns == ["id", "part", "mw"] and kept.count() == 2
