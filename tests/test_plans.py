@@ -49,7 +49,7 @@ def test_no_cartesian_or_single_partition(spark, data_root, job):
 
 
 def test_scans_read_only_needed_columns(spark, data_root):
-    text = plan_text(generators.run_generator_survey(spark, f"{data_root}/sf0.001"))
+    text = plan_text(generators.run_records_per_plant_year(spark, f"{data_root}/sf0.001"))
     assert "summer_capacity_mw" not in text and "technology_description" not in text
     text = plan_text(fuel_receipts.run_delivered_fuel_quality(spark, f"{data_root}/sf0.001"))
     assert "supplier_name" not in text and "mine_name" not in text
