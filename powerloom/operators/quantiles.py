@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from powerloom.session import cut_lineage
+
 
 def weighted_quantiles(df: DataFrame, group_cols: Sequence[str], value: str, weight: str,
                        quantiles: Sequence[float], num_slices: int | None = None) -> DataFrame:
@@ -32,7 +34,8 @@ def weighted_quantiles(df: DataFrame, group_cols: Sequence[str], value: str, wei
     d = d.groupBy(*g, "x").agg(F.sum("w").alias("w"))
     spark = df.sparkSession
     n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    d = d.repartitionByRange(n, *g, "x").withColumn("__slice", F.spark_partition_id())
+    # Written once, since a second range shuffle could draw other borders.
+    d = cut_lineage(d.repartitionByRange(n, *g, "x").withColumn("__slice", F.spark_partition_id()))
     local_w = Window.partitionBy("__slice", *g).orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
     d = d.withColumn("__local", F.sum("w").over(local_w))
     slices = d.groupBy(*g, "__slice").agg(F.sum("w").alias("__slice_w"))

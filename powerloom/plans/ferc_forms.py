@@ -8,9 +8,9 @@ filing, so every step shuffles by utility and year only.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from powerloom.functions.strings import simplify_text
@@ -18,11 +18,19 @@ from powerloom.sources.tables import read_table
 
 # Words that mark header lines naming a plant category.
 HEADER_KEYWORDS = ["steam", "nuclear", "hydro", "combustion", "internal combustion", "other", "solar", "wind",
-                   "production plants", "generation"]
+                   "production plants", "generation", "gas", "diesel", "coal", "geothermal", "pumped storage"]
+# What headers say about the plants below them: pattern -> category, the first match counts.
+HEADER_PLANT_TYPES = {r"internal combustion|diesel": "internal_combustion", r"turbine|^combustion": "combustion_turbine", r"nuclear": "nuclear",
+                      r"pumped": "pumped_storage", r"hydro": "hydro", r"steam": "steam", r"solar": "solar", r"wind\b": "wind", r"geothermal": "geothermal"}
+HEADER_FUELS = {r"coal": "coal", r"\bgas\b": "gas", r"diesel|\boil\b": "oil", r"nuclear": "nuclear"}
 
 STEAM_NUMERIC = ["capacity_mw", "peak_demand_mw", "net_generation_mwh", "capex_total", "opex_production_total"]
 
 
+def header_says(header: str, patterns: Mapping[str, str]) -> Column:
+    return F.coalesce(*[F.when(F.col(header).rlike(pattern), category) for pattern, category in patterns.items()])
+
+
 def classify_form_rows(lines: DataFrame, filing: Sequence[str], order_col: str, text_col: str,
                        numeric_cols: Sequence[str]) -> DataFrame:
     """Label lines as header, total, note or data, and carry header categories down.
@@ -30,7 +38,8 @@ def classify_form_rows(lines: DataFrame, filing: Sequence[str], order_col: str,
     Lines with no numbers are candidates. A candidate starting with 'total' is
     a total; a candidate naming a category keyword is a header; other
     candidates in runs of two or more, or a candidate closing the filing, are
-    notes. Data lines take the category of the nearest header above them.
+    notes. Data lines take the category of the nearest header above them, and
+    the plant type and fuel that it names.
     """
     w = Window.partitionBy(*filing).orderBy(order_col)
     text = simplify_text(F.col(text_col))
@@ -56,7 +65,8 @@ def classify_form_rows(lines: DataFrame, filing: Sequence[str], order_col: str,
     header = F.when(F.col("row_type") == "header", F.col("__text"))
     d = d.withColumn("header_category", F.last(header, ignorenulls=True).over(
         w.rowsBetween(Window.unboundedPreceding, 0)))
-    return d.drop("__cand", "__text", "__kind", "__run")
+    return d.drop("__cand", "__text", "__kind", "__run").withColumns({
+        "header_plant_type": header_says("header_category", HEADER_PLANT_TYPES), "header_fuel": header_says("header_category", HEADER_FUELS)})
 
 
 def run_classify_form_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -64,7 +74,7 @@ def run_classify_form_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     out = classify_form_rows(steam, ["utility_id_ferc1", "report_year"], "row_number", "plant_name_ferc1",
                              STEAM_NUMERIC)
     return out.select("record_id", "utility_id_ferc1", "report_year", "row_number", "plant_name_ferc1", "row_type",
-                      "header_category")
+                      "header_category", "header_plant_type", "header_fuel")
 
 
 # Footnote markers such as (1), (a) or (*) and licence numbers of three or more digits.

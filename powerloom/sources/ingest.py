@@ -70,20 +70,26 @@ def ingest_survey_pages(spark: SparkSession, path_glob: str, year_pattern: str,
 
 
 def ingest_zipped_csvs(spark: SparkSession, path_glob: str, schema: StructType,
-                       rename: Mapping[str, str]) -> DataFrame:
+                       rename: Mapping[str, str], archives: str | None = None, members: str | None = None) -> DataFrame:
     """Rows of every CSV inside (possibly nested) zip archives, with a fixed schema and renamed columns.
 
     One outer archive per task; nested zips are opened in memory. Filed
     columns are renamed by `rename` and those outside the schema dropped.
+    `archives` is a condition on the partition columns of the folder, such as
+    `state = 'tx'`; archives that fail it aren't read. Of the others, only
+    members whose name holds a match of the pattern `members` are unpacked.
     """
-    files = spark.read.format("binaryFile").load(path_glob).select("path", "content")
+    files = spark.read.format("binaryFile").load(path_glob)
+    files = (files.where(archives) if archives else files).select("path", "content")
     names = [f.name for f in schema.fields]
     out_schema = ", ".join(f"`{n}` string" for n in names)
     mapping = dict(rename)
 
-    def csvs(blob: bytes) -> Iterator[bytes]:
+    def csvs(blob: bytes, wanted: str = "") -> Iterator[bytes]:
         with zipfile.ZipFile(io.BytesIO(blob)) as z:
             for info in z.infolist():
+                if not re.search(wanted, info.filename):
+                    continue
                 data = z.read(info)
                 if info.filename.lower().endswith(".zip"):
                     yield from csvs(data)
@@ -93,7 +99,7 @@ def ingest_zipped_csvs(spark: SparkSession, path_glob: str, schema: StructType,
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for content in batch["content"]:
-                for data in csvs(content):
+                for data in csvs(content, members or ""):
                     page = pd.read_csv(io.BytesIO(data), dtype=str, keep_default_na=False)
                     page = page.rename(columns={c: mapping.get(c, c) for c in page.columns})
                     yield pd.DataFrame({n: page[n] if n in page.columns else None for n in names})
