@@ -24,7 +24,10 @@ from pyspark.sql import functions as F
 from powerloom.llm.storage import slices, text_key, without, written
 from powerloom.sources.tables import read_table
 
-LANGUAGES = ("de", "en", "es", "fr")
+# Share of all declarations that a language needs to get a model; bounds the number of models.
+MIN_SHARE = 1 / 500
+# First letters of codes that declare no language: undetermined, no linguistic content, placeholder.
+NO_LANGUAGE = ("un", "zx", "xx")
 # Hashed trigrams of a model; its size is this times the number of languages.
 BUCKETS = 1 << 16
 # A character lies in three trigrams, which are therefore no independent witnesses.
@@ -41,6 +44,12 @@ def trigrams(text: str) -> np.ndarray:
     return ((b[:-2] * 0x9E3779B1 + b[1:-1] * 0x85EBCA6B + b[2:] * 0xC2B2AE35) >> 16).astype(np.uint16)
 
 
+def declared_languages(records: DataFrame) -> tuple[str, ...]:
+    """Codes of the languages that enough of all `records` declare."""
+    counts = {r["declared"]: r["count"] for r in records.where(F.col("declared").rlike("^[a-z]{2}$") & ~F.col("declared").isin(*NO_LANGUAGE)).groupBy("declared").count().collect()}
+    return tuple(sorted(code for code, n in counts.items() if n >= MIN_SHARE * sum(counts.values())))
+
+
 def trigram_model(records: DataFrame, languages: tuple[str, ...]) -> np.ndarray:
     """Log-likelihood of each bucket (rows) under each language (columns), from all records that declare one."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,19 +103,22 @@ def smoothed(counts: Column, prior: Column) -> Column:
     return F.zip_with(counts, prior, lambda n, p: (n + SMOOTHING * p) / (total + SMOOTHING))
 
 
-def identify_languages(records: DataFrame, languages: tuple[str, ...] = LANGUAGES) -> DataFrame:
+def identify_languages(records: DataFrame, languages: tuple[str, ...] | None = None) -> DataFrame:
     """Add `language`, `confidence` and `accepted` to `records` and drop their `text`.
 
     `records` has `text`, `declared` (language code), `host` and `suffix`, all
-    of which may be null; other columns pass through. A record is accepted if
-    its text fits one of `languages` and the evidence leaves one above even
-    odds. Texts without letters and texts unlike all languages are `und`.
-    Repeated rows are judged each. Without any declared language there is no
-    model to tell languages apart, and the evidence left decides.
+    of which may be null; other columns pass through. `languages` are by
+    default those declared often enough in `records`. A record is accepted if
+    its text fits one of them and the evidence leaves one above even odds.
+    Texts without letters and texts unlike all languages are `und`. Repeated
+    rows are judged each. Where no language is declared, all records are `und`.
     """
-    size = len(languages)
     records = records.withColumns({"text": F.coalesce("text", F.lit("")), "host": F.coalesce("host", F.lit("")), "suffix": F.coalesce("suffix", F.lit("")),
                                    "declared": F.lower(F.substring(F.coalesce("declared", F.lit("")), 1, 2))})
+    languages = declared_languages(records) if languages is None else languages
+    if not languages:
+        return records.drop("text").withColumns({"language": F.lit(UNKNOWN), "confidence": F.lit(0.0), "accepted": F.lit(False)})
+    size = len(languages)
     seen = written(text_evidence(records, trigram_model(records, languages), languages), "language-evidence")
 
     # How often texts of each language declare each language, another one or none.

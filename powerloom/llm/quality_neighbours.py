@@ -28,6 +28,8 @@ from powerloom.sources.tables import read_table
 FEATURE_BITS = 11
 # Documents whose cosines are computed at once.
 BLOCK = 256
+# Cosines this close count as equal; rounding differs with the place in a block.
+TIE = 1e-6
 
 
 def features(texts: list[str], rarity: np.ndarray) -> np.ndarray:
@@ -83,13 +85,16 @@ def latent_axes(x: np.ndarray, size: int) -> np.ndarray:
 
 
 def vote(vectors: np.ndarray, examples: np.ndarray, labels: np.ndarray, neighbours: int) -> np.ndarray:
-    """Similarity-weighted share of label 1 among each vector's nearest examples; their plain share for zero vectors."""
+    """Similarity-weighted share of label 1 among each vector's nearest examples; their plain share for zero vectors.
+
+    All examples as near as the last of the `neighbours` vote too.
+    """
     near = min(neighbours, len(labels))
     cosines = vectors @ examples.T
-    nearest = np.argpartition(-cosines, near - 1, axis=1)[:, :near]
-    weights = np.maximum(np.take_along_axis(cosines, nearest, axis=1), 1e-6).astype(np.float64)
-    found = (weights * labels[nearest]).sum(axis=1) / weights.sum(axis=1)
-    return np.where(vectors.any(axis=1), found, labels.mean())
+    last = np.partition(cosines, -near, axis=1)[:, -near, None]
+    weights = np.where(cosines >= last - TIE, np.maximum(cosines, 1e-6), 0)
+    found = weights @ labels / weights.sum(axis=1, dtype=np.float64)
+    return np.where(vectors.any(axis=1), np.clip(found, 0, 1), labels.mean())
 
 
 def held_out(doc_id: Column | str) -> Column:
@@ -124,6 +129,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = 4000, dimens
         if docs.isEmpty():
             return docs.select("doc_id", F.lit(None).cast("double").alias("score"))
         raise ValueError("no labelled documents to learn from")
+    known = known.sort_values(["label", "x"], ignore_index=True)  # whatever the order of the files
     x = np.frombuffer(b"".join(known["x"]), np.float32).reshape(len(known), -1)
     x, shapes = x[:, :-2], x[:, -2:]
     axes = latent_axes(x, dimensions)

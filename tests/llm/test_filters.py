@@ -34,6 +34,51 @@ def test_host_prior_decides_between_equal_texts(spark):
     assert got == {"a.de": "de", "b.com": "en"}
 
 
+def test_languages_come_from_declarations(spark):
+    # Made-up sentences; Dutch gets a model because the table declares it.
+    said = {"de": "der Hund und die Katze sind nicht in dem Haus", "nl": "de hond en de kat zijn niet in het huis", "en": "the dog and the cat are not in the house"}
+    records = [(text, code, None, None) for code, text in said.items() for _ in range(20)] + [(text, None, None, None) for text in said.values()] + [("x", "xx", None, None)]
+    df = spark.createDataFrame(records, "text string, declared string, host string, suffix string")
+    got = language_id.identify_languages(df).where("declared = ''").collect()
+    assert sorted(r.language for r in got) == sorted(said)
+    none = language_id.identify_languages(df.withColumn("declared", language_id.F.lit(None).cast("string"))).collect()
+    assert len(none) == len(records) and {(r.language, r.accepted) for r in none} == {("und", False)}
+
+
+def test_language_evidence_equals_bayes_by_hand(spark):
+    r, languages = np.random.default_rng(6), ("de", "en")
+    words = {"de": "der die und nicht haus wald".split(), "en": "the and not house wood of".split()}
+    records = []
+    for i in range(120):
+        spoken = languages[i % 2]
+        text = " ".join(r.choice(words[spoken], 2))
+        records.append((i, text, [spoken, None, "de", "pl"][r.integers(0, 4)], ["a.de", "b.de", "c.com", None][r.integers(0, 4)]))
+    df = spark.createDataFrame(records, "id int, text string, declared string, host string") \
+        .withColumn("suffix", language_id.F.substring_index("host", ".", -1))
+    got = {x.id: x for x in language_id.identify_languages(df, languages).collect()}
+
+    grams = [language_id.trigrams(text) for _, text, _, _ in records]
+    model = []
+    for code in languages:
+        counts = Counter(g for x, found in zip(records, grams) if x[2] == code for g in found.tolist())
+        model.append((counts, counts.total() + language_id.BUCKETS / 2))
+    fits = [[sum(math.log((counts[g] + 0.5) / total) for g in found.tolist()) for counts, total in model] for found in grams]
+    top = [int(np.argmax(f)) for f in fits]
+    said = [x[2] if x[2] in (*languages, None) else "other" for x in records]
+    overall = [top.count(0) + 1, top.count(1) + 1]
+    smooth = lambda votes, prior: [(v + 20 * p) / (sum(votes) + 20) for v, p in zip(votes, prior)]
+    for at, (i, _, _, host) in enumerate(records):
+        suffix = host and host.split(".")[1]
+        held = [j for j, x in enumerate(records) if (x[3] and x[3].split(".")[1]) == suffix]
+        prior = smooth([sum(top[j] == k for j in held) for k in (0, 1)], [n / sum(overall) for n in overall])
+        if host:
+            prior = smooth([sum(top[j] == k for j in held if records[j][3] == host and j != at) for k in (0, 1)], prior)
+        stated = [(1 + sum(s == said[at] and t == k for s, t in zip(said, top))) / (4 + top.count(k)) for k in (0, 1)]
+        odds = [math.exp(f / 3 - max(fits[at]) / 3) * p * s for f, p, s in zip(fits[at], prior, stated)]
+        assert got[i].confidence == pytest.approx(max(odds) / sum(odds), abs=1e-3)
+        assert got[i].language == languages[int(np.argmax(odds))]
+
+
 def test_group_links_connect_what_brute_force_connects():
     rng = np.random.default_rng(3)
     for size in (2, 40, 2500):
@@ -164,6 +209,20 @@ def test_long_texts_without_function_words_fall(spark, sf01):
     assert sum(ordinary) > 0.98 * len(ordinary)
 
 
+def test_vote_equals_sorting_all_examples():
+    r = np.random.default_rng(8)
+    examples = quality_neighbours.unit(r.standard_normal((60, 5)).astype(np.float32))[r.integers(0, 60, 200)]  # many are repeated
+    labels, vectors = r.integers(0, 2, 200).astype(float), quality_neighbours.unit(r.standard_normal((40, 5)).astype(np.float32))
+    vectors[3] = 0
+    got = quality_neighbours.vote(vectors, examples, labels, 7)
+    for v, found in zip(vectors, got):
+        near = sorted(((float(np.dot(v.astype(float), e)), label) for e, label in zip(examples, labels)), reverse=True)
+        voting = [(max(c, 1e-6), label) for c, label in near if c >= near[6][0] - 1e-6]
+        assert found == pytest.approx(sum(c * label for c, label in voting) / sum(c for c, _ in voting) if v.any() else labels.mean(), abs=1e-5)
+    order = r.permutation(200)
+    assert quality_neighbours.vote(vectors, examples[order], labels[order], 7) == pytest.approx(got, abs=1e-6)
+
+
 def test_quality_votes_on_held_out_documents(spark, sf01, docs):
     labels = spark.read.parquet(f"{sf01}/labels.parquet")
     scores = quality_neighbours.score_quality(spark.read.parquet(f"{sf01}/documents.parquet"), labels.where(~quality_neighbours.held_out("doc_id")))
