@@ -43,14 +43,22 @@ def daily_plant_totals(unit_hours: DataFrame) -> DataFrame:
 
 
 def start_emissions_upsert(spark: SparkSession, source_dir: str, file_glob: str, table_dir: str,
-                           checkpoint_dir: str, daily_dir: str | None = None, max_files_per_trigger: int = 64,
+                           checkpoint_dir: str, daily_dir: str | None = None, max_files_per_trigger: int | None = None,
                            available_now: bool = True):
-    """Start the streaming upsert of emissions submissions from what `file_glob` matches in `source_dir`: Parquet files or folders of them."""
+    """Start the streaming upsert of emissions submissions from what `file_glob` matches in `source_dir`: Parquet files or folders of them.
+
+    Each batch rewrites the months that it touches. A backlog is therefore taken
+    as one batch, unless `max_files_per_trigger` cuts it: in many batches, the
+    work would grow with the square of its size.
+    """
     source = os.path.join(source_dir, file_glob)
     schema = spark.read.parquet(source).schema
     # A stream takes a path without wildcards for a folder; as a pattern, it may also be a single file.
     source = f"{source[:-1]}[{source[-1]}]" if source[-1].isalnum() else source
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(source)
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():

@@ -235,6 +235,15 @@ def test_stream_upsert_survives_restart_and_replay(spark, sf01, tmp_path):
     assert got.join(want, key + ["submitted_at"], "left_anti").count() == 0
 
 
+def test_a_backlog_of_files_is_one_batch(spark, sf01, tmp_path):
+    src, table = str(tmp_path / "submissions.parquet"), str(tmp_path / "table")
+    read_table(spark, sf01, "unit_emissions_hourly").limit(700).repartition(70).write.parquet(src)
+    q = start_emissions_upsert(spark, str(tmp_path), "submissions.parquet", table, str(tmp_path / "ckpt"))
+    q.awaitTermination()
+    assert sorted(f for f in os.listdir(tmp_path / "ckpt" / "commits") if f.isdigit()) == ["0"]
+    assert spark.read.parquet(table).count() > 0
+
+
 def test_units_are_numbered_per_plant(spark, sf01):
     from powerloom.plans.units import boiler_generator_units, emission_subplant_ids
     u = boiler_generator_units(read_table(spark, sf01, "boiler_generator_links"),
