@@ -131,34 +131,53 @@ def overlay(a: DataFrame, b: DataFrame, a_id: str, b_id: str, ratios_a: Sequence
         .select(a_id, b_id, "area", *[(F.col(c) * F.col("area") / F.col("whole_a")).alias(c) for c in ratios_a], *[(F.col(c) * F.col("area") / F.col("whole_b")).alias(c) for c in ratios_b])
 
 
-def dissolve(df: DataFrame, by: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
-    """One shape per group from members that share borders, as a row per ring: `ring_number`, `ring`, `area` of the shape, `n_members` and summed attributes.
-
-    Members are simple rings that may touch but not overlap, and file shared
-    borders with the same points. Each such edge then occurs once in either
-    direction and cancels out in one aggregate; what is left is the outline. It
-    is chained into rings, outer ones counter-clockwise and holes clockwise, in
-    one task per group, which holds the group's outline but not its members.
-    """
+def outline(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Borders per group that are left when those between members cancel out: points `p` < `q`, and `n`, above 0 if the shape lies left of the way from p to q."""
     point = lambda x, y: F.struct(F.round(x, 9).alias("x"), F.round(y, 9).alias("y"))
     edges = df.where("ring IS NOT NULL").select(*by, F.when(signed_area("ring") < 0, F.reverse("ring")).otherwise(F.col("ring")).alias("ring")) \
         .select(*by, F.inline(ring_edges("ring"))).select(*by, point("x0", "y0").alias("p"), point("x1", "y1").alias("q")).where("p != q")
     ahead = F.col("p") < F.col("q")
-    outline = edges.groupBy(*by, F.least("p", "q").alias("p"), F.greatest("p", "q").alias("q")).agg(F.sum(F.when(ahead, 1).otherwise(-1)).alias("n")).where("n != 0") \
-        .select(*by, F.when(F.col("n") > 0, F.col("p")).otherwise(F.col("q")).alias("p"), F.when(F.col("n") > 0, F.col("q")).otherwise(F.col("p")).alias("q"))
-    types = dict(df.dtypes)
+    return edges.groupBy(*by, F.least("p", "q").alias("p"), F.greatest("p", "q").alias("q")).agg(F.sum(F.when(ahead, 1).otherwise(-1)).alias("n")).where("n != 0")
+
+
+def outline_rings(borders: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The rings that each group's `outline` forms, outer ones counter-clockwise and holes clockwise; one task holds a group's outline."""
+    start, end = F.when(F.col("n") > 0, F.col("p")).otherwise(F.col("q")), F.when(F.col("n") > 0, F.col("q")).otherwise(F.col("p"))
+    edges = borders.select(*by, start["x"].alias("x0"), start["y"].alias("y0"), end["x"].alias("x1"), end["y"].alias("y1"))
+    types = dict(borders.dtypes)
 
     def chain(pdf: pd.DataFrame) -> pd.DataFrame:
-        rings = chain_edges([((p["x"], p["y"]), (q["x"], q["y"])) for p, q in zip(pdf["p"], pdf["q"])])
+        rings = chain_edges([((x0, y0), (x1, y1)) for x0, y0, x1, y1 in zip(pdf["x0"], pdf["y0"], pdf["x1"], pdf["y1"])])
         out = pdf[list(by)].iloc[[0] * len(rings)].copy()
         out["ring_number"] = range(1, len(rings) + 1)
         out["ring"] = [[{"x": x, "y": y} for x, y in ring] for ring in rings]
         return out
 
     schema = ", ".join(f"`{c}` {types[c]}" for c in by) + ", ring_number int, ring array<struct<x: double, y: double>>"
-    shapes = outline.groupBy(*by).applyInPandas(chain, schema)
+    return edges.groupBy(*by).applyInPandas(chain, schema)
+
+
+def dissolve(df: DataFrame, by: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
+    """One shape per group from members that share borders, as a row per ring: `ring_number`, `ring`, `area` of the shape, `n_members` and summed attributes.
+
+    Members are simple rings that may touch but not overlap, and file shared
+    borders with the same points. Each such edge then occurs once in either
+    direction and cancels out in one aggregate; what is left is the outline. It
+    is chained into rings in one task per group, which does not hold the members.
+    """
     members = df.groupBy(*by).agg(F.sum(F.abs(signed_area("ring"))).alias("area"), F.count("ring").alias("n_members"), *[F.sum(c).alias(c) for c in sums])
-    return shapes.join(members, list(by))
+    return outline_rings(outline(df, by), by).join(members, list(by))
+
+
+def dissolve_parts(parts: DataFrame, groups: DataFrame, part: str, by: Sequence[str]) -> DataFrame:
+    """What `dissolve` returns for `groups` (`by` and `part`, each pair once) joined with the rings of `parts`, where many groups share a part.
+
+    Borders within a part cancel out once, not again in every group that has it,
+    so only the outlines of the parts are joined with the groups.
+    """
+    borders = outline(parts, [part]).join(groups, part).groupBy(*by, "p", "q").agg(F.sum("n").alias("n")).where("n != 0")
+    sizes = parts.groupBy(part).agg(F.sum(F.abs(signed_area("ring"))).alias("area"), F.count("ring").alias("n_members"))
+    return outline_rings(borders, by).join(sizes.join(groups, part).groupBy(*by).agg(F.sum("area").alias("area"), F.sum("n_members").alias("n_members")), list(by))
 
 
 def chain_edges(edges: list[tuple]) -> list[list[tuple]]:

@@ -3,7 +3,7 @@
 import datetime
 from pyspark.sql import functions as F
 
-from powerloom.operators.geometry import check_polygons, dissolve, overlay, ring_area, signed_area
+from powerloom.operators.geometry import check_polygons, dissolve, dissolve_parts, outline, overlay, ring_area, signed_area
 from powerloom.plans.demand import state_hourly_demand
 
 
@@ -45,6 +45,18 @@ def test_dissolve_gives_outlines_and_holes(spark):
     assert {(p.x, p.y) for p in got[1, 2].ring} == {(1, 1), (2, 1), (1, 2), (2, 2)}
 
 
+def test_groups_that_share_parts_join_only_their_outlines(spark):
+    square = lambda x, y: ring((x, y), (x + 1, y), (x + 1, y + 1), (x, y + 1))
+    # A frame around a hole, the square that fills it, and a block beside them.
+    squares = [("frame", square(x, y)) for x in range(3) for y in range(3) if (x, y) != (1, 1)] + [("core", square(1, 1))] + [("block", square(x, y)) for x in (3, 4, 5) for y in range(3)]
+    parts = spark.createDataFrame(squares, f"part string, {RING}")
+    groups = spark.createDataFrame([(1, "frame"), (2, "frame"), (2, "core"), (3, "frame"), (3, "block"), (4, "block"), (5, "gone")], "u long, part string")
+    rows = lambda df: sorted((r.u, r.ring_number, [(p.x, p.y) for p in r.ring], r.area, r.n_members) for r in df.collect())
+    got = rows(dissolve_parts(parts, groups, "part", ["u"]))
+    assert got == rows(dissolve(groups.join(parts, "part"), ["u"])) and [r[0] for r in got] == [1, 1, 2, 3, 3, 4]
+    assert outline(parts, ["part"]).where("part = 'block'").count() == 12  # of 36 edges
+
+
 def test_areas_and_checks(spark):
     df = spark.createDataFrame([("ok", _rect(0.0, 0.0, 2.0, 3.0)), ("flat", _rect(0.0, 0.0, 0.0, 3.0)),
                                 ("none", None)], f"id string, {RING}")
