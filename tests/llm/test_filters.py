@@ -160,7 +160,7 @@ def test_index_finds_what_scoring_everything_finds(monkeypatch):
 
 
 def brute_spans(text):
-    assign = re.finditer(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text, re.I | re.A)
+    assign = re.finditer(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text, re.I)
     found = [(m.start(), 0, m.end()) for m in assign if len(m[2]) >= 12]
     found += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
     return sorted(found + [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16])
@@ -169,12 +169,13 @@ def brute_spans(text):
 def test_secrets_and_their_ledger(spark, docs, rows):
     ledger = scratch_path(spark, "ledger-test")
     # Made-up credentials; the first keyword takes the second as its value, which is too short.
-    more = spark.createDataFrame([(90, "é token: password: abcdefghijklmnop"), (91, "API_KEY='abc.def-ghi+jkl' AKIAAKIA" + "B" * 20)], "doc_id long, text string")
+    more = spark.createDataFrame([(90, "é token: password: abcdefghijklmnop"), (91, "API_KEY='abc.def-ghi+jkl' AKIAAKIA" + "B" * 20),
+                                   (92, "to\u212aen=abcdefghijkl pa\u017fsword: abcdef\u017fghijk AP\u0130KEY=ABCDEFGHIJK\u0131 \u212aABCDEF")], "doc_id long, text string")
     for versions, listed in ((docs, rows), (more, more.collect()), (docs, rows)):
         got = secret_scan.scan_versions(versions, ledger).collect()
         assert Counter((r.doc_id, tuple(tuple(s) for s in r.spans)) for r in got) == Counter((r[0], tuple(brute_spans(r[1] or ""))) for r in listed)
     scanned = spark.read.parquet(ledger)
-    assert scanned.count() == scanned.select("blob").distinct().count() == len({r[1] or "" for r in rows}) + 2
+    assert scanned.count() == scanned.select("blob").distinct().count() == len({r[1] or "" for r in rows}) + 3
     clean = secret_scan.redact(docs, secret_scan.scan_versions(docs, ledger)).collect()
     assert len(clean) == len(rows) and not any(brute_spans(r.text or "") for r in clean)
     assert {r.text for r in clean if r.doc_id != 8} == {r[1] for r in rows if r[0] != 8}
