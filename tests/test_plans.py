@@ -2,9 +2,11 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
+from powerloom.operators import validation
 from powerloom.plans import (allocation, boiler_fuel, checks, demand, fuel_receipts, generation_fuel, generators,
                              linkage, net_generation, plant_parts, plants, steam, units)
 from powerloom.plans import emissions
@@ -68,3 +70,13 @@ def test_deduplication_combines_map_side(spark, data_root, job):
     # A key holding a large share of the rows must be reduced before the shuffle, not after.
     text = plan_text(job(spark, f"{data_root}/sf0.001"))
     assert "partial_min" in text or "partial_count" in text
+
+
+def test_counted_keys_are_dealt_over_more_tasks_in_larger_tables(spark, monkeypatch):
+    monkeypatch.setattr(validation, "ROWS_PER_TASK", 100, raising=False)
+    table = spark.range(1000).selectExpr("if(id < 10, 0, id) AS a", "if(id % 2 = 0, null, 'x') AS b")
+    tables = {"full": table, "empty": table.where("a < 0")}
+    report = validation.row_count_report(tables, {"full": 1000, "empty": 0}, {"full": ["a", "b"], "empty": ["a", "b"]})
+    assert re.search(r"hashpartitioning\(a#\w+, b#\w+, 11\)", plan_text(report))
+    assert {r.table_name: (r.n_rows, r.within, r.n_distinct_keys, r.unique) for r in report.collect()} == {
+        "full": (1000, True, 992, False), "empty": (0, True, 0, True)}
