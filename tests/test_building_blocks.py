@@ -1,5 +1,6 @@
 """Smaller cleaning and reshaping steps on rows built here, odd values included."""
 
+import datetime
 import os
 
 import pytest
@@ -120,3 +121,29 @@ def test_a_refused_table_leaves_the_old_one(spark, tmp_path):
             write_checked(bad, str(tmp_path), spec)
         kept = spark.read.parquet(str(tmp_path / "plants"))
         assert kept.columns == ["id", "part", "mw"] and kept.count() == 2
+
+
+def test_a_plant_total_close_to_zero_does_not_stop_the_build(spark, tmp_path):
+    from powerloom.plans.etl import check_written_allocation
+    day = datetime.date(2020, 1, 1)
+
+    def write(name, rows):
+        spark.createDataFrame(rows, "plant_id_eia long, report_date date, prime_mover_code string, energy_source_code string, net_generation_mwh double, "
+                              "fuel_consumed_mmbtu double").write.mode("overwrite").parquet(str(tmp_path / name))
+
+    listed = [(plant, day, "ST", "NG", 100.0, 900.0) for plant in range(20)]
+    # Plant 0 uses nearly all it generates, under a fuel that none of its generators lists.
+    unlisted = [(0, day, "PS", "WAT", -99.0, 0.0)]
+    write("generation_fuel", listed + unlisted)
+    write("generation_fuel_by_generator", listed)
+    write("unlisted_fuel_by_generator", unlisted)
+    check_written_allocation(spark, str(tmp_path))
+    write("generation_fuel_by_generator", listed[:-1])
+    with pytest.raises(ValueError, match="conserve"):
+        check_written_allocation(spark, str(tmp_path))
+    # Nothing is lost, but several plants have no generator with the right fuel for half of their total.
+    halves = [(plant, *rest, 50.0, 450.0) for plant, *rest, _, _ in listed[-2:]]
+    write("generation_fuel_by_generator", listed[:-2] + halves)
+    write("unlisted_fuel_by_generator", unlisted + halves)
+    with pytest.raises(ValueError, match="not conserved"):
+        check_written_allocation(spark, str(tmp_path))
